@@ -66,7 +66,7 @@ def cited_by(col: Column | str) -> Column:
     """Third white-space-separated token of 'Cited by N'; NULL when there are fewer."""
     c = F.col(col) if isinstance(col, str) else col
     tokens = F.split(strip(c), r"\s+")
-    return F.when(F.size(tokens) >= 3, F.element_at(tokens, 3))
+    return F.try_element_at(tokens, F.lit(3))
 
 
 def parse_count(col: Column | str, dtype: str = "long") -> Column:

@@ -22,52 +22,54 @@ def degrees(g: Graph) -> DataFrame:
 
 
 def pagerank(g: Graph, reset: float = 0.15, tol: float = 1e-4, max_rounds: int = 500,
-             rounds: int | None = None, partitions: int | None = None) -> DataFrame:
+             rounds: int | None = None, partitions: int | None = None,
+             check_every: int = 5) -> DataFrame:
     """PageRank over edge rows as directed links, scaled so ranks sum to the vertex count.
 
     r(v) = reset + (1 - reset) * sum over links u->v of r(u) / outdeg(u), from r = 1.
     With ``rounds`` set it runs exactly that many rounds; otherwise it stops once no rank
-    moves by more than ``tol`` and raises if ``max_rounds`` pass first.  Links are
-    hash-partitioned by source once and reused; each round is one join with the ranks and
-    one aggregation by destination.
+    moves by more than ``tol`` in a round and raises if ``max_rounds`` pass first.
+
+    Links are hash-partitioned by source once and reused; each round is one join with the
+    ranks and one aggregation by destination.  Rounds are cached lazily and checkpointed
+    every ``check_every`` rounds, where the largest move of the last round is read, so a
+    check costs one job rather than one job per round.
     """
     spark = g.vertices.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keeper = RoundKeeper(spark)
+    links_keeper = RoundKeeper(spark, checkpoint_every=1, hold_all=True)
     outdeg = g.edges.groupBy("src").agg(F.count("*").alias("_out"))
     links = (g.edges.select("src", "dst").join(outdeg, "src")
              .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_share"))
              .repartition(n, "src"))
-    links = keeper.keep(links)
-    links_keeper = keeper
-    keeper = RoundKeeper(spark)
-    ranks = keeper.keep(g.vertices.select("id").repartition(n, "id")
-                        .withColumn("rank", F.lit(1.0)))
+    links = links_keeper.keep(links)
+    keeper = RoundKeeper(spark, checkpoint_every=check_every)
+    ranks = links_keeper.keep(g.vertices.select("id").repartition(n, "id")
+                              .withColumn("rank", F.lit(1.0))
+                              .withColumn("_moved", F.lit(None).cast("double")))
     damping = 1.0 - reset
     done = 0
     while True:
-        contrib = (links.join(ranks.withColumnRenamed("id", "src"), "src")
+        contrib = (links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("_share")).alias("_in")))
-        new = (ranks.join(contrib, "id", "left")
-               .select("id", (F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                       .alias("rank"), F.abs(F.col("rank") - (F.lit(reset) + F.lit(damping)
-                       * F.coalesce(F.col("_in"), F.lit(0.0)))).alias("_moved")))
-        new = keeper.keep(new)
+        fresh = F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+        ranks = (ranks.select("id", F.col("rank").alias("_old")).join(contrib, "id", "left")
+                 .select("id", fresh.alias("rank"), F.abs(fresh - F.col("_old")).alias("_moved")))
         done += 1
-        moved = new.agg(F.max("_moved")).first()[0]
-        ranks = new.select("id", "rank")
-        if rounds is not None:
-            if done >= rounds:
-                break
-        elif moved is None or moved <= tol:
+        ranks = keeper.keep(ranks)
+        last = rounds is not None and done >= rounds
+        if last:
             break
-        if done >= max_rounds:
-            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        if keeper.rounds % check_every == 0 or done >= max_rounds:
+            moved = ranks.agg(F.max("_moved")).first()[0]
+            if rounds is None and (moved is None or moved <= tol):
+                break
+            if done >= max_rounds:
+                raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = ranks.agg(F.sum("rank"), F.count("*")).first()
     scale = (total[1] / total[0]) if total[0] else 1.0
-    out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
-    out = out.checkpoint(eager=True)
+    out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank")).checkpoint(eager=True)
     keeper.close()
     links_keeper.close()
     return out

@@ -14,7 +14,13 @@ from ..session import checkpoint_root
 
 
 class RoundKeeper:
-    """Holds the current round's DataFrame and releases the previous ones."""
+    """Holds the frames of a loop and releases them once a checkpoint supersedes them.
+
+    Every frame is persisted (lazily); every ``checkpoint_every``-th is checkpointed, which
+    computes it and cuts its lineage.  Frames kept since the previous checkpoint stay
+    cached until then, because a round usually reads the previous round more than once
+    and an uncached frame would be recomputed for each read.
+    """
 
     def __init__(self, spark, checkpoint_every: int = 4, hold_all: bool = False):
         checkpoint_root(spark)
@@ -24,21 +30,17 @@ class RoundKeeper:
         self.rounds = 0
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` for the next round; checkpoint it every few rounds."""
+        """Persist ``df`` for the next round; checkpoint it every few rounds."""
         self.rounds += 1
         if self.rounds % self.every == 0:
             kept = df.checkpoint(eager=True)
+            if not self.hold_all:
+                self.close()
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._release()
         self._held.append(kept)
         return kept
 
-    def _release(self) -> None:
-        # Keep only the newest frame: older ones are no longer read once the new one exists.
-        while not self.hold_all and len(self._held) > 1:
-            self._held.pop(0).unpersist()
-
     def close(self) -> None:
         while self._held:
             self._held.pop(0).unpersist()

@@ -21,7 +21,7 @@ from ..operators.triangles import clustering_table
 from ..sources.graph_files import load_author_graph as _load, members_only
 from ..sources.tables import read_table
 
-PAGERANK_TOL = 1e-6
+PAGERANK_TOL = 1e-4  # the original stopping rule; within 1e-4 relative of the fixed point here
 
 
 def title_codes(vertices: DataFrame) -> DataFrame:
