@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import Graph
-from .iterate import RoundKeeper
+from .iterate import RoundKeeper, loop_settings, materialize
 
 
 def degrees(g: Graph) -> DataFrame:
@@ -36,6 +36,13 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float = 1e-4, max_rounds: int =
     check costs one job rather than one job per round.
     """
     spark = g.vertices.sparkSession
+    with loop_settings(spark):
+        return _pagerank(g, reset, tol, max_rounds, rounds, partitions, check_every)
+
+
+def _pagerank(g: Graph, reset: float, tol: float, max_rounds: int, rounds: int | None,
+              partitions: int | None, check_every: int) -> DataFrame:
+    spark = g.vertices.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links_keeper = RoundKeeper(spark, checkpoint_every=1, hold_all=True)
     outdeg = g.edges.groupBy("src").agg(F.count("*").alias("_out"))
@@ -69,7 +76,7 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float = 1e-4, max_rounds: int =
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = ranks.agg(F.sum("rank"), F.count("*")).first()
     scale = (total[1] / total[0]) if total[0] else 1.0
-    out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank")).checkpoint(eager=True)
+    out = materialize(ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank")))
     keeper.close()
     links_keeper.close()
     return out

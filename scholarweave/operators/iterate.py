@@ -16,8 +16,8 @@ from ..session import checkpoint_root
 class RoundKeeper:
     """Holds the frames of a loop and releases them once a checkpoint supersedes them.
 
-    Every frame is persisted (lazily); every ``checkpoint_every``-th is checkpointed, which
-    computes it and cuts its lineage.  Frames kept since the previous checkpoint stay
+    Every frame is persisted (lazily); every ``checkpoint_every``-th is written to the
+    checkpoint folder and read back, which computes it and cuts its lineage.  Frames kept since the previous checkpoint stay
     cached until then, because a round usually reads the previous round more than once
     and an uncached frame would be recomputed for each read.
     """
@@ -33,7 +33,7 @@ class RoundKeeper:
         """Persist ``df`` for the next round; checkpoint it every few rounds."""
         self.rounds += 1
         if self.rounds % self.every == 0:
-            kept = df.checkpoint(eager=True)
+            kept = write_back(df, "loop")
             if not self.hold_all:
                 self.close()
         else:
@@ -47,6 +47,47 @@ class RoundKeeper:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back: a stable, lineage-free copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` in the shared checkpoint folder: a stable, lineage-free copy."""
+    return write_back(df, "materialized")
+
+
+def write_back(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Unlike ``checkpoint`` the result carries no plan history at all, which keeps the
+    optimizer's work per round constant in long loops.
+    """
+    from ..session import scratch_path
+
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class loop_settings:
+    """Session settings for driver-side loops, restored on exit.
+
+    Checkpointed frames keep the constraints inferred for their plans, and over many
+    rounds of joins the optimizer's constraint propagation grows without bound; loops
+    turn it off, since their filters are explicit.
+    """
+
+    SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.saved = {}
+
+    def __enter__(self):
+        for key, value in self.SETTINGS.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
