@@ -43,16 +43,19 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float = 1e-4, max_rounds: int =
 def _pagerank(g: Graph, reset: float, tol: float, max_rounds: int, rounds: int | None,
               partitions: int | None, check_every: int) -> DataFrame:
     spark = g.vertices.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links_keeper = RoundKeeper(spark, checkpoint_every=1, hold_all=True)
     outdeg = g.edges.groupBy("src").agg(F.count("*").alias("_out"))
-    links = (g.edges.select("src", "dst").join(outdeg, "src")
-             .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_share"))
-             .repartition(n, "src"))
-    links = links_keeper.keep(links)
+    shares = (g.edges.select("src", "dst").join(outdeg, "src")
+              .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_share")))
+    ids = g.vertices.select("id")
+    # Without an explicit count, adaptive execution sizes the partitions.
+    if partitions:
+        shares, ids = shares.repartition(partitions, "src"), ids.repartition(partitions, "id")
+    else:
+        shares, ids = shares.repartition("src"), ids.repartition("id")
+    links = links_keeper.keep(shares)
     keeper = RoundKeeper(spark, checkpoint_every=check_every)
-    ranks = links_keeper.keep(g.vertices.select("id").repartition(n, "id")
-                              .withColumn("rank", F.lit(1.0))
+    ranks = links_keeper.keep(ids.withColumn("rank", F.lit(1.0))
                               .withColumn("_moved", F.lit(None).cast("double")))
     damping = 1.0 - reset
     done = 0
