@@ -23,7 +23,7 @@ def degrees(g: Graph) -> DataFrame:
 
 def pagerank(g: Graph, reset: float = 0.15, tol: float = 1e-4, max_rounds: int = 500,
              rounds: int | None = None, partitions: int | None = None,
-             check_every: int = 5) -> DataFrame:
+             check_every: int = 2) -> DataFrame:
     """PageRank over edge rows as directed links, scaled so ranks sum to the vertex count.
 
     r(v) = reset + (1 - reset) * sum over links u->v of r(u) / outdeg(u), from r = 1.
