@@ -67,9 +67,9 @@ def write_back(df: DataFrame, name: str = "round") -> DataFrame:
 class loop_settings:
     """Session settings for driver-side loops, restored on exit.
 
-    Checkpointed frames keep the constraints inferred for their plans, and over many
-    rounds of joins the optimizer's constraint propagation grows without bound; loops
-    turn it off, since their filters are explicit.
+    Loops chain many joins over the same columns; the optimizer's constraint propagation
+    only re-derives filters the loop states explicitly, so it is turned off while a loop
+    runs to keep planning time per round flat.
     """
 
     SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
