@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1 << 21
-BLANK = np.zeros(256, bool)
-BLANK[[9, 10, 11, 12, 13, 32]] = True
+KINDS = np.full(256, 2, np.uint8)    # 0 white space, 1 letters and digits, 2 punctuation
+KINDS[[9, 10, 11, 12, 13, 32]] = 0
+KINDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -44,15 +45,18 @@ def text_blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[tuple[np.ndarray
         at = to
 
 
-def word_hashes(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of every word between ASCII white space, in order."""
+def word_hashes(data: np.ndarray, borders: np.ndarray,
+                split_punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every word between ASCII white space, in order.
+
+    With ``split_punctuation`` a run of punctuation inside or after a word is a word of its own.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    solid = ~BLANK[data]
-    first, last = np.empty(len(data), bool), np.empty(len(data), bool)
-    first[0] = last[-1] = True
-    first[1:] = last[:-1] = False
-    first[1:], last[:-1] = ~solid[:-1], ~solid[1:]
+    kinds = KINDS[data] if split_punctuation else KINDS[data] > 0
+    solid = kinds > 0
+    first, last = np.ones(len(data), bool), np.ones(len(data), bool)
+    first[1:] = last[:-1] = kinds[1:] != kinds[:-1]
     inner = borders[(borders > 0) & (borders < len(data))]
     first[inner] = last[inner - 1] = True
     starts, ends = np.flatnonzero(solid & first), np.flatnonzero(solid & last) + 1

@@ -72,15 +72,15 @@ def repeated_words(grams: Column) -> Column:
 
 
 def measure(docs: DataFrame, weights: Column) -> DataFrame:
-    """Per row of ``docs``: its id, the counts the rules use, and the n-gram score."""
+    """Every row of ``docs`` as ``row``, with the counts the rules use and the n-gram score."""
     text, tokens = F.col("text"), F.col("tokens")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     windows = F.when(F.size(tokens) < 3, F.array().cast("array<bigint>")).otherwise(F.transform(
         F.sequence(F.lit(0), F.size(tokens) - 3),
         lambda i: F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2))))
-    rows = docs.select("doc_id", whole(text).alias("text"), words(text).alias("tokens"))
+    rows = docs.select(F.struct("*").alias("row"), whole(text).alias("text"), words(text).alias("tokens"))
     rows = rows.select(
-        "doc_id",
+        "row",
         F.size(tokens).cast("long").alias("n_words"),
         F.char_length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
         (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -88,13 +88,13 @@ def measure(docs: DataFrame, weights: Column) -> DataFrame:
         windows.alias("windows"), ngrams(tokens).alias("grams"))
     total = F.aggregate("grams", F.lit(0.0), lambda s, g: s + F.get(weights, g))
     return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         (total / F.greatest(F.size("grams"), F.lit(1))).alias("score"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The measures of every text with ``base_failed`` and the verdict ``kept``."""
+    """Every row of ``docs`` as ``row``, its measures, ``base_failed`` and the verdict ``kept``."""
     found = measure(docs, ngram_weights(docs, trusted_ids(labels)))
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
