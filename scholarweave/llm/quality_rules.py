@@ -95,7 +95,9 @@ def measure(docs: DataFrame, weights: Column) -> DataFrame:
 
 def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every row of ``docs`` as ``row``, its measures, ``base_failed`` and the verdict ``kept``."""
-    found = measure(docs, ngram_weights(docs, trusted_ids(labels)))
+    # The metric also keeps a filter on the verdict above it: pushed into the measures, it would
+    # work them out once more for every word.
+    found = measure(docs, ngram_weights(docs, trusted_ids(labels))).observe("judged", F.count("*").alias("texts"))
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     return (found.withColumn("base_failed", short | repetitive)
