@@ -42,9 +42,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
             s["kind"].alias("kind"))))
         return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{k}")
-              for k in kinds]
-    return spans.select("doc_id", *counts, F.sha2(joined(True), 256).alias("base_sha256"), joined(False).alias("spans"))
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    return spans.select("doc_id", *map(count, kinds), F.sha2(joined(True), 256).alias("base_sha256"), joined(False).alias("spans"))
 
 
 def training_order_slots(spark: SparkSession, folder: str) -> DataFrame:
