@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED = 500_000
+CACHED = 120_000
 NEVER = 1 << 60
 
 
