@@ -73,3 +73,9 @@ def parse_count(col: Column | str, dtype: str = "long") -> Column:
     """Text to a number; sentinels and malformed text give NULL instead of an error."""
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast(dtype)
+
+
+def utc_trunc(unit: str, moment: Column | str) -> Column:
+    """Start of the UTC hour, day or month that holds ``moment``, in any session time zone."""
+    zone = F.current_timezone()
+    return F.from_utc_timestamp(F.date_trunc(unit, F.to_utc_timestamp(moment, zone)), zone)

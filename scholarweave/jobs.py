@@ -14,10 +14,17 @@ vertices' names and titles.  The checkpoint folder comes from ``spark.checkpoint
 from __future__ import annotations
 
 import argparse
+import os
+import shutil
+import sys
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)    # spark-submit only adds the folder of this file
+
 from scholarweave.operators.centrality import degrees, pagerank
 from scholarweave.operators.triangles import clustering_table
 from scholarweave.session import build_session
@@ -58,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session()
+    package = os.path.join(tempfile.mkdtemp(prefix="scholarweave-"), "scholarweave")
+    spark.sparkContext.addPyFile(shutil.make_archive(package, "zip", ROOT, "scholarweave"))
     if args.job in ("degree", "pagerank", "clustering"):
         run_metric(spark, args.job, args.vertices, args.edges, args.out)
     elif args.job == "build-graph":

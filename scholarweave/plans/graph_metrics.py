@@ -17,8 +17,11 @@ from ..operators.graph import Graph, drop_isolated, merge_undirected, neighbors,
 from ..operators.paths import betweenness, two_hop_counts
 from ..operators.paths import sampled_betweenness as estimate_betweenness
 from ..operators.ranking import top_k
+from ..operators.components import connected_components
+from ..operators.iterate import materialize
 from ..operators.triangles import clustering_table
-from ..sources.graph_files import load_author_graph as _load, members_only
+from ..session import scratch_path
+from ..sources.graph_files import duplicate_names, load_author_graph as _load, members_only
 from ..sources.tables import read_table
 
 PAGERANK_TOL = 1e-4  # the original stopping rule; within 1e-4 relative of the fixed point here
@@ -80,9 +83,18 @@ def _graph(spark: SparkSession, folder: str) -> Graph:
     return _load(spark, folder)
 
 
+def write_author_graph(g: Graph, out: str) -> None:
+    """Store the edges, those set aside for an unknown end, and the names of several vertices."""
+    g.edges.write.parquet(f"{out}/edges")
+    g.rejected_edges.write.parquet(f"{out}/rejected_edges")
+    duplicate_names(g.vertices).write.parquet(f"{out}/duplicate_names")
+
+
 def load_author_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """The kept edge rows of the stored graph, weighted."""
-    return _graph(spark, folder).edges
+    """The kept edge rows of the stored graph, weighted; written with reports on what is odd."""
+    out = scratch_path(spark, "author-graph")
+    write_author_graph(_graph(spark, folder), out)
+    return spark.read.parquet(f"{out}/edges")
 
 
 def member_subgraph_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +215,7 @@ def weighted_louvain_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 def researcher_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-author report of degree, PageRank, triangles and clustering."""
-    return metrics_report(_graph(spark, folder))
+    return materialize(metrics_report(_graph(spark, folder)))
 
 
 def edge_triplets(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +248,17 @@ def approx_collaborator_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Betweenness estimated from a sample of source vertices."""
     return estimate_betweenness(_graph(spark, folder))
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The island of collaborators each author belongs to, among all authors and among members."""
+    g = _graph(spark, folder)
+
+    def islands(graph: Graph, component: str, size: str) -> DataFrame:
+        found = connected_components(graph.edges.select("src", "dst")).withColumnRenamed("vertex", "id")
+        named = graph.vertices.select("id").join(found, "id", "left").select(
+            "id", F.coalesce("component", "id").alias(component))
+        return named.join(named.groupBy(component).agg(F.count("*").alias(size)), component)
+
+    return (islands(g, "component", "size").join(islands(members_only(g), "member_component", "member_size"), "id", "left")
+            .select("id", "component", "size", "member_component", "member_size"))

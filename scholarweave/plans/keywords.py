@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lists import unordered_pairs
-from ..functions.text import split_keywords
+from ..functions.text import split_keywords, strip
 from ..operators.communities import label_propagation, modularity_frame
 from ..operators.graph import Graph
 from ..operators.ids import assign_dense_ids
@@ -127,3 +127,18 @@ def keyword_community_summary(spark: SparkSession, folder: str) -> DataFrame:
     records = read_table(spark, folder, "repository_records")
     g = build_keyword_graph(records, scratch_path(spark, "keyword-graph"))
     return community_summary(g, communities(g), keyword_records(records))
+
+
+def keyword_trend(records: DataFrame) -> DataFrame:
+    """Records per publication year and keyword; only each record's latest deposit counts."""
+    arrived = F.struct("deposited_on", "_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index")
+    current = records.groupBy("id_code").agg(F.max_by(F.struct("year", "keywords"), arrived).alias("now"))
+    year = strip("now.year")
+    return (current.select(F.when(year.rlike("^[0-9]{4}$"), year).try_cast("int").alias("year"),
+                           F.explode(split_keywords("now.keywords")).alias("keyword"))
+            .groupBy("year", "keyword").agg(F.count("*").alias("records")))
+
+
+def keyword_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Which repository topics rise and fall from one publication year to the next."""
+    return keyword_trend(read_table(spark, folder, "repository_records"))

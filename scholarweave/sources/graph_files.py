@@ -55,7 +55,7 @@ def duplicate_names(vertices: DataFrame) -> DataFrame:
     key = F.lower(F.col("name"))
     return (vertices.groupBy(key.alias("name_key"))
             .agg(F.count("*").alias("vertices"), F.countDistinct("name").alias("spellings"),
-                 F.sort_array(F.collect_list("id")).alias("ids"))
+                 F.min("id").alias("first_id"), F.max("id").alias("last_id"))
             .filter(F.col("vertices") > 1))
 
 

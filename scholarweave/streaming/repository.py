@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import split_keywords
+from ..functions.text import split_keywords, utc_trunc
 from ..session import scratch_path
 from ..sources.tables import SCHEMAS
 from .upsert import latest_per_key, log_path, read_log, read_stream, run_to_log
@@ -31,7 +31,7 @@ def current_stream(records: DataFrame) -> DataFrame:
 def keyword_months(current: DataFrame) -> DataFrame:
     """(id_code, month, keyword) rows of current versions."""
     return (current.filter(F.col("keywords").isNotNull())
-            .select("id_code", F.date_trunc("month", "deposited_on").alias("month"),
+            .select("id_code", utc_trunc("month", "deposited_on").alias("month"),
                     F.explode(split_keywords("keywords")).alias("keyword")))
 
 
