@@ -189,13 +189,14 @@ def tokenizer(spark: SparkSession, path: str) -> tuple:
     @F.pandas_udf("binary")
     def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ids for block in in_blocks(texts) for ids in vocabulary(name).encode(block)],
-                            dtype=object)
+            for block in in_blocks(texts):
+                yield pd.Series(vocabulary(name).encode(block), dtype=object)
 
     @F.pandas_udf("string")
     def decode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield ids.map(vocabulary(name).decode)
+            for at in range(0, len(ids), 500):
+                yield ids.iloc[at:at + 500].map(vocabulary(name).decode)
 
     def encode(text: Column) -> Column:
         return encode_batches(F.coalesce(text, F.lit("")))
