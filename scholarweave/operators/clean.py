@@ -6,31 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exclude_values(df: DataFrame, banned: dict[str, list]) -> DataFrame:
-    """Drop rows holding a listed value in any given column; NULLs are dropped too."""
-    cond = F.lit(True)
-    for col, values in banned.items():
-        cond = cond & F.col(col).isNotNull() & ~F.col(col).isin(values)
-    return df.filter(cond)
-
-
-def require_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows missing any of ``cols``."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def keep_listed(df: DataFrame, col: Column, allowed: DataFrame, allowed_col: Column) -> DataFrame:
-    """Semi join: keep rows whose ``col`` equals some ``allowed_col`` exactly."""
-    return df.join(allowed.select(allowed_col.alias("_allowed")).distinct(),
-                   col == F.col("_allowed"), "left_semi")
-
-
-def shape(df: DataFrame) -> tuple[int, int]:
-    """(rows, columns)."""
-    return df.count(), len(df.columns)
+def rows_left(df: DataFrame, source: str, rules: dict[str, Column]) -> DataFrame:
+    """Rows that pass each rule and all before it, counted in one pass over the table.
+
+    One row per stage, the first being 'raw' for the table as it is.  A rule that gives NULL
+    is not passed.  Columns with a leading underscore only serve the rules and are not counted.
+    """
+    passed, counts = F.lit(True), [F.count("*").alias("raw")]
+    for name, rule in rules.items():
+        passed = passed & F.coalesce(rule, F.lit(False))
+        counts.append(F.count_if(passed).alias(name))
+    stages = ["raw", *rules]
+    width = sum(not c.startswith("_") for c in df.columns)
+    rows = [F.struct(F.lit(source).alias("source"), F.lit(name).alias("stage"), F.lit(step).alias("step"),
+                     F.col(name).alias("rows"), (F.col(stages[max(step - 1, 0)]) - F.col(name)).alias("dropped"),
+                     F.lit(width).alias("columns"))
+            for step, name in enumerate(stages)]
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Keywords are split on ';' only, stripped, kept in their case and counted once pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.lists import unordered_pairs
@@ -129,16 +129,39 @@ def keyword_community_summary(spark: SparkSession, folder: str) -> DataFrame:
     return community_summary(g, communities(g), keyword_records(records))
 
 
-def keyword_trend(records: DataFrame) -> DataFrame:
-    """Records per publication year and keyword; only each record's latest deposit counts."""
+def current_terms(records: DataFrame) -> DataFrame:
+    """``id_code, research_name, year, keyword`` of each record's latest deposit."""
     arrived = F.struct("deposited_on", "_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index")
-    current = records.groupBy("id_code").agg(F.max_by(F.struct("year", "keywords"), arrived).alias("now"))
+    current = records.groupBy("id_code").agg(
+        F.max_by(F.struct("research_name", "year", "keywords"), arrived).alias("now"))
     year = strip("now.year")
-    return (current.select(F.when(year.rlike("^[0-9]{4}$"), year).try_cast("int").alias("year"),
-                           F.explode(split_keywords("now.keywords")).alias("keyword"))
-            .groupBy("year", "keyword").agg(F.count("*").alias("records")))
+    return current.select("id_code", "now.research_name",
+                          F.when(year.rlike("^[0-9]{4}$"), year).try_cast("int").alias("year"),
+                          F.explode(split_keywords("now.keywords")).alias("keyword"))
+
+
+def keyword_trend(records: DataFrame) -> DataFrame:
+    """Records per publication year and keyword; only each record's latest deposit counts."""
+    return current_terms(records).groupBy("year", "keyword").agg(F.count("*").alias("records"))
+
+
+def experts(records: DataFrame, roster: DataFrame) -> DataFrame:
+    """Members per keyword, those with the most records first; ties go by roster position."""
+    members = roster.select("roster_pos", strip("researcher").alias("researcher"))
+    terms = current_terms(records).where("id_code is not null")
+    found = (terms.join(members, strip("research_name") == F.col("researcher"))
+             .groupBy("keyword", "roster_pos", "researcher")
+             .agg(F.count("*").alias("records"), F.max("year").alias("last_year")))
+    # A keyword has at most one row per member here.
+    order = Window.partitionBy("keyword").orderBy(F.desc("records"), "roster_pos")
+    return found.withColumn("rank", F.row_number().over(order))
 
 
 def keyword_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Which repository topics rise and fall from one publication year to the next."""
     return keyword_trend(read_table(spark, folder, "repository_records"))
+
+
+def keyword_experts(spark: SparkSession, folder: str) -> DataFrame:
+    """Who knows what: the members with records on each repository keyword, ranked."""
+    return experts(read_table(spark, folder, "repository_records"), read_table(spark, folder, "faculty_roster"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip
-from ..operators.clean import duplicate_report, null_profile, value_counts
+from ..operators.clean import duplicate_report, null_profile, rows_left, value_counts
 from ..operators.ranking import dense_rank_desc, top_k
 from ..session import scratch_path
 from ..sources.tables import read_table
-from .authorship import distinct_lines
+from .authorship import canonical_lists, distinct_lines
 
 # Date values of the scrape that are not plausible publication years.
 IMPLAUSIBLE_DATES = ["85", "1963", "1976", "1978", "2031"]
@@ -36,16 +36,23 @@ def member_publications(papers: DataFrame, roster: DataFrame) -> DataFrame:
                          "author_list", "venue", "citations", "year")
 
 
+def article_rules() -> dict[str, Column]:
+    """What a member's scraped article must satisfy, by rule."""
+    return {
+        "date": F.col("date").isNotNull() & ~F.col("date").isin(IMPLAUSIBLE_DATES),
+        "citation": F.col("citation").isNotNull()
+        & ((F.col("citation") == UNKNOWN) | F.col("citation").rlike(r"\A[0-9]+\z")),
+        "publisher": F.col("publisher").isNotNull(),
+    }
+
+
 def clean_scrape(articles: DataFrame, roster: DataFrame) -> DataFrame:
     """The cleaned article table: roster owners, plausible dates, parsed counts."""
     members = roster_names(roster).select(F.col("researcher").alias("_member")).distinct()
     rows = articles.withColumn("_owner", strip("owner_name"))
     rows = rows.join(members, rows["_owner"] == members["_member"], "left_semi")
-    keep = (F.col("date").isNotNull() & ~F.col("date").isin(IMPLAUSIBLE_DATES)
-            & F.col("citation").isNotNull()
-            & ((F.col("citation") == UNKNOWN) | F.col("citation").rlike(r"\A[0-9]+\z"))
-            & F.col("publisher").isNotNull())
-    rows = rows.filter(keep)
+    for rule in article_rules().values():
+        rows = rows.filter(rule)
     return rows.select(
         F.col("_owner").alias("owner"), "title", "authors", "conference", "journal", "publisher",
         F.when(F.col("citation") == UNKNOWN, F.lit(None)).otherwise(
@@ -144,6 +151,54 @@ def duplicates_per_list(papers: DataFrame) -> DataFrame:
                       "shared_titles")
 
 
+def cleaning_shapes(articles: DataFrame, roster: DataFrame, records: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """What every cleaning rule leaves of the scrape and of the repository export."""
+    members = roster_names(roster).select(F.col("researcher").alias("_member")).distinct()
+    owned = articles.join(members, strip("owner_name") == F.col("_member"), "left")
+    listed = whitelist.select(F.col("researcher").alias("_listed")).distinct()
+    named = records.join(listed, F.col("research_name") == F.col("_listed"), "left")
+    return rows_left(owned, "scraped_articles", {"owner": F.col("_member").isNotNull()} | article_rules()).union(
+        rows_left(named, "repository_records", {"title": F.col("title").isNotNull(),
+                                                "researcher": F.col("_listed").isNotNull()}))
+
+
+def repair_owners(articles: DataFrame, roster: DataFrame) -> DataFrame:
+    """Owner values that hold a whole author list, replaced by the only member on that list.
+
+    Adds ``old_owner`` and ``replaced``.  Lists with no member or several stay as they are.
+    """
+    members = roster_names(roster).select(F.col("researcher").alias("_member")).distinct()
+    wrong = articles.select("owner_name").distinct().join(members, strip("owner_name") == F.col("_member"), "left_anti")
+    pieces = F.transform(F.split("owner_name", ", "), strip)
+    named = (wrong.where(F.size(pieces) > 1).select("owner_name", F.explode(F.array_distinct(pieces)).alias("_piece"))
+             .join(members, F.col("_piece") == F.col("_member")))
+    repairs = (named.groupBy(F.col("owner_name").alias("_wrong")).agg(F.min("_member").alias("_right"), F.count("*").alias("_n"))
+               .where("_n = 1"))
+    found = articles.join(repairs, F.col("owner_name") == F.col("_wrong"), "left")
+    changed = {"owner_name": F.coalesce("_right", "owner_name")}
+    return found.select(*(changed.get(c, F.col(c)).alias(c) for c in articles.columns),
+                        F.col("owner_name").alias("old_owner"), F.col("_right").isNotNull().alias("replaced"))
+
+
+def paper_records(papers: DataFrame, aliases: DataFrame, records: DataFrame) -> DataFrame:
+    """One record per paper, a paper being a title without regard to case and outer white space.
+
+    Title, authors and venue come from the first line that has them; the year is the one that
+    most lines give, the earlier one of a tie.  Lines without a title are left out.
+    """
+    key = F.lower(strip("title"))
+    lines = distinct_lines(papers).join(canonical_lists(papers, aliases).select("row_pos", "authors"), "row_pos")
+    deposited = records.select(key.alias("_deposited")).distinct()
+    catalogue = lines.where("title is not null").groupBy(key.alias("paper")).agg(
+        F.min_by(F.struct(strip("title").alias("title"), "authors"), "row_pos").alias("_first"),
+        F.countDistinct("source_file").alias("lists"), F.max("citations").alias("citations"),
+        F.mode(F.when(F.col("year").between(*YEAR_RANGE), F.col("year")), True).alias("year"),
+        F.min_by("venue", F.when(F.col("venue").isNotNull(), F.col("row_pos"))).alias("venue"))
+    return (catalogue.join(deposited, F.col("paper") == F.col("_deposited"), "left")
+            .select("paper", "_first.title", "_first.authors", "lists", "citations", "year", "venue",
+                    F.col("_deposited").isNotNull().alias("deposited")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a dataset folder
 # ---------------------------------------------------------------------------
@@ -222,3 +277,28 @@ def papers_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def profile_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated lines, repeated titles and shared titles per publication list."""
     return duplicates_per_list(read_table(spark, folder, "profile_papers"))
+
+
+def cleaning_shape_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts before cleaning and after each cleaning rule."""
+    return cleaning_shapes(*(read_table(spark, folder, name) for name in (
+        "scraped_articles", "faculty_roster", "repository_records", "scholar_whitelist")))
+
+
+def repair_scraped_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The scrape with repaired owners; every replacement is stored with its row count."""
+    out = scratch_path(spark, "repaired-owners")
+    repair_owners(read_table(spark, folder, "scraped_articles"),
+                  read_table(spark, folder, "faculty_roster")).write.parquet(f"{out}/articles")
+    articles = spark.read.parquet(f"{out}/articles")
+    (articles.where("replaced").groupBy("old_owner", "owner_name").agg(F.count("*").alias("rows"))
+     .write.parquet(f"{out}/replacements"))
+    return articles
+
+
+def paper_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paper on the publication lists once, written as a table and read back."""
+    out = scratch_path(spark, "paper-catalogue")
+    paper_records(*(read_table(spark, folder, name) for name in (
+        "profile_papers", "name_aliases", "repository_records"))).write.parquet(out)
+    return spark.read.parquet(out)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_count
-from ..operators.graph import Graph, bind
+from ..operators.graph import Graph, bind, edge_weight
+from ..operators.iterate import materialize
 from .tables import read_table
 
 EXTERNAL_TITLE = "Unkown"  # the vertex file's mark of a non-member, spelt as stored
@@ -59,20 +60,25 @@ def duplicate_names(vertices: DataFrame) -> DataFrame:
             .filter(F.col("vertices") > 1))
 
 
-def named_graph(nodes: DataFrame, edges: DataFrame, name_col: str = "name",
-                src_col: str = "name1", dst_col: str = "name2") -> Graph:
-    """A graph keyed by names: names must be unique; each edge needs both endpoints.
+def write_named_graph(vertices: DataFrame, edges: DataFrame, out: str) -> None:
+    """Store a graph whose files name authors: ``edges``, and beside them what was odd.
 
-    Counts stored as text (possibly a sentinel such as 'Unkown') become NULL-able longs.
-    Vertex ids are assigned densely in name order.
+    ``vertices`` has unique_author and job_title, ``edges`` has name1, name2, papers and
+    citations as text, with words such as 'Unkown' for missing counts.  A name on several
+    vertices is one author, with a member's title if it has one, and is listed in
+    ``duplicate_names``; edges with an end that no vertex names go to ``rejected_edges``.
     """
-    from ..operators.ids import assign_dense_ids
-
-    check_unique(nodes, name_col)
-    v = assign_dense_ids(nodes, name_col)
-    ids = v.select(F.col(name_col).alias("_n"), "id")
-    e = (edges.join(ids.withColumnRenamed("_n", src_col).withColumnRenamed("id", "src"), src_col)
-         .join(ids.withColumnRenamed("_n", dst_col).withColumnRenamed("id", "dst"), dst_col))
-    extra = [c for c in edges.columns if c not in (src_col, dst_col)]
-    e = e.select("src", "dst", *[parse_count(F.col(c)).alias(c) for c in extra])
-    return Graph(v, e)
+    title = F.col("job_title")
+    people = vertices.where("unique_author is not null").groupBy("unique_author").agg(
+        F.coalesce(F.min(F.when(title != EXTERNAL_TITLE, title)), F.min(title)).alias("job_title"),
+        F.count("*").alias("vertices"))
+    people.drop("vertices").write.parquet(f"{out}/vertices")
+    people.where("vertices > 1").write.parquet(f"{out}/duplicate_names")
+    first, second = people.select(F.col("unique_author").alias("_1")), people.select(F.col("unique_author").alias("_2"))
+    papers, citations = parse_count("papers"), parse_count("citations")
+    checked = edges.join(first, F.col("name1") == F.col("_1"), "left").join(second, F.col("name2") == F.col("_2"), "left")
+    checked = materialize(checked.select(
+        "name1", "name2", papers.alias("papers"), citations.alias("citations"),
+        edge_weight(papers, citations).alias("weight"), (F.col("_1").isNotNull() & F.col("_2").isNotNull()).alias("_known")))
+    checked.where("_known").drop("_known").write.parquet(f"{out}/edges")
+    checked.where("not _known").drop("_known").write.parquet(f"{out}/rejected_edges")
