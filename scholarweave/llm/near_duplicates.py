@@ -7,9 +7,10 @@ the probability of their weighted Jaccard similarity.  Weights are cut at 1, 2,
 process is only started for the part of that hierarchy that a run's count reaches.
 
 Texts that share a band of places are compared as multisets, and links at or above the
-threshold are closed to classes.  In a bucket of many texts only a few central texts (those
-whose bands are the most common) meet the others; rounds go on among texts still apart until
-one finds no new link, so the work stays in proportion to the bucket.
+threshold are closed to classes.  First only a few central texts of a bucket (those whose bands
+are the most common) meet the others, which settles groups of close copies in a few rounds.
+Then every text still outside its bucket's largest class meets all texts of other classes there,
+block against block, so no two texts of one bucket stay apart without having been compared.
 
 Equal texts share a class, blank and null ones too (null reads as empty).  Rows that repeat a
 doc_id count as one document.  Rows without an id get no class.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, PLACES = 24, 5
 HUBS = 4
+BLOCK_TEXTS = 256
+COLUMNS = 4096
 
 
 def draw_points(hashes: np.ndarray, weights: np.ndarray, until: np.ndarray, width: int):
@@ -125,6 +129,83 @@ def compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             .where(F.col("likeness") >= similarity).select("doc", "hub"))
 
 
+def run_marks(texts: pa.Array) -> pa.Array:
+    """One hash per five-word run and repeat, so that shared hashes count like multisets."""
+    lists, lengths = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for data, borders in text_blocks(texts):
+        rows, runs, weights = counted(*shingles(*word_hashes(data, borders), SHINGLE))
+        repeat = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+        lists.append(mix(np.repeat(runs, weights) + repeat.astype(np.uint64) * np.uint64(BASE)).view(np.int64))
+        lengths.append(np.bincount(rows, weights, len(borders) - 1).astype(np.int64))
+    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths)).astype(np.int32), np.concatenate(lists))
+
+
+def shared_marks(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many marks each text on the left shares with each on the right."""
+    sides = [(np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), x.flatten().to_numpy()) for x in (left, right)]
+    both = np.intersect1d(sides[0][1], sides[1][1])
+    total = np.zeros((len(left), len(right)))
+    for at in range(0, len(both), COLUMNS):
+        part, grids = both[at:at + COLUMNS], []
+        for (rows, marks), n in zip(sides, total.shape):
+            column = np.minimum(np.searchsorted(part, marks), len(part) - 1)
+            held = part[column] == marks
+            grid = np.zeros((n, len(part)), np.float32)
+            grid[rows[held], column[held]] = 1
+            grids.append(grid)
+        total += grids[0] @ grids[1].T
+    return total
+
+
+def block_links(block: pa.Table, similarity: float) -> pa.Table:
+    """Links between the two sides of a block, as few as keep the same texts connected."""
+    left, right = (block.filter(x).combine_chunks() for x in (block["outside"], pc.invert(block["outside"])))
+    docs, found = [x["doc"].to_numpy() for x in (left, right)], np.zeros((0, 2), np.int64)
+    if len(left) and len(right):
+        marks = [x["marks"].combine_chunks() for x in (left, right)]
+        sizes = [x.value_lengths().to_numpy() for x in marks]
+        shared = shared_marks(*marks)
+        alike = shared / np.maximum(sizes[0][:, None] + sizes[1] - shared, 1) >= similarity
+        alike &= left["class"].to_numpy()[:, None] != right["class"].to_numpy()
+        none, name, before = len(left), np.arange(len(left)), None
+        while before is None or (name != before).any():
+            before, other = name, np.where(alike, name[:, None], none).min(0)
+            name = np.minimum(name, np.where(alike, other, none).min(1))
+        met = other < none
+        found = np.concatenate([np.stack([docs[0], docs[0][name]], 1)[name != np.arange(none)],
+                                np.stack([docs[1][met], docs[0][other[met]]], 1)])
+    return pa.table({"doc": found[:, 0], "hub": found[:, 1]})
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(doc, hub)`` between texts of different classes in each bucket of ``(key, doc, class)``.
+
+    Texts outside the largest class of a bucket meet all its texts.  Both sides are dealt into
+    blocks, so a large bucket is spread over many tasks.
+    """
+    classes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
+    buckets = (classes.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "class")).alias("most"))
+               .where(F.col("all") > F.col("most.n"))
+               .select("key", F.col("most.class").alias("largest"), F.ceil(F.col("all") / BLOCK_TEXTS).alias("blocks"),
+                       F.ceil((F.col("all") - F.col("most.n")) / BLOCK_TEXTS).alias("outside_blocks")))
+    rows = materialize(members.join(buckets, "key"))
+    marks = F.arrow_udf(run_marks, "array<bigint>")
+    marked = materialize(texts.toDF("doc", "text").join(rows.select("doc").distinct(), "doc", "left_semi")
+                         .groupBy("doc").agg(F.first("text").alias("text")).select("doc", marks("text").alias("marks")))
+
+    def dealt(own: str, others: str, outside: bool) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("doc"), own).alias("own")
+        found = rows.select("key", "doc", "class", "largest", own_block,
+                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias("other"))
+        place = ("own", "other") if outside else ("other", "own")
+        return found.select("key", F.col(place[0]).alias("i"), F.col(place[1]).alias("j"), "doc", "class", "largest",
+                            F.lit(outside).alias("outside"))
+
+    blocks = dealt("outside_blocks", "blocks", True).where("class <> largest").union(dealt("blocks", "outside_blocks", False))
+    return (blocks.drop("largest").join(marked, "doc").groupBy("key", "i", "j")
+            .applyInArrow(lambda block: block_links(block, similarity), "doc long, hub long").distinct())
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` per row of ``docs``; a class is named by its smallest doc_id."""
     keys = F.arrow_udf(band_keys, "array<bigint>")
@@ -148,14 +229,17 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
                    .select("key", F.col("doc").alias("hub"), F.col("class").alias("hub_class")))
         pairs = members.join(leaders, "key").where("class <> hub_class").select("doc", "hub").distinct()
         found = materialize(compared(pairs, texts, similarity))
-        if found.isEmpty():
+        open_rows = materialize(open_rows.join(leaders.select("key", F.col("hub").alias("doc")), ["key", "doc"], "left_anti"))
+        if settled := found.isEmpty():
+            found = materialize(remaining_links(open_rows.join(labels, "doc"), texts, similarity))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = materialize(connected_components(links)).toDF("doc", "class")
+            labels = materialize(labels.select("doc").join(classes, "doc", "left")
+                                 .select("doc", F.coalesce("class", "doc").alias("class")))
+        if settled:
             break
-        links = found if links is None else links.union(found)
-        classes = materialize(connected_components(links)).toDF("doc", "class")
-        labels = (labels.select("doc").join(classes, "doc", "left")
-                  .select("doc", F.coalesce("class", "doc").alias("class")))
-        open_rows = open_rows.join(leaders.select("key", F.col("hub").alias("doc")), ["key", "doc"], "left_anti")
-        open_rows, labels, hubs = materialize(open_rows), materialize(labels), HUBS
+        hubs = HUBS
     named = distinct.select("same", "doc").join(labels, "doc", "left")
     return (sketches.select("doc_id", "same").join(named, "same")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc")).alias("class_id")))

@@ -109,6 +109,27 @@ def test_classes_equal_brute_force(spark, odd):
     assert near_duplicates.duplicate_classes(odd.limit(0)).count() == 0
 
 
+def test_copies_inside_a_large_template_group(spark):
+    """A thousand texts just under the threshold to each other, some with a closer partner."""
+    template, texts = prose(11, 120), []
+    for i in range(1000):
+        own = prose(1000 + (i // 2 if i < 200 else i), 20)
+        # Partners of a pair share most of their own ending.
+        texts.append(" ".join(template + own[:-1] + [f"end{i}"] + prose(5000 + i, 3)))
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    names = {run: n for n, run in enumerate(sorted(set().union(*bags)))}
+    grid = np.zeros((len(texts), len(names)), np.float32)
+    for i, bag in enumerate(bags):
+        assert max(bag.values()) == 1
+        grid[i, [names[run] for run in bag]] = 1
+    shared, sizes = grid @ grid.T, grid.sum(1)
+    alike = shared / (sizes[:, None] + sizes - shared) >= 0.8
+    expected = {i: int(np.flatnonzero(alike[i])[0]) for i in range(len(texts))}
+    assert alike.sum() == 1000 + 200 and 0.7 < (shared / (sizes[:, None] + sizes - shared))[500, 501] < 0.8
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(table(spark, texts)).collect()}
+    assert found == expected
+
+
 def test_patterns_and_model_find_personal_data(spark):
     # All addresses, numbers and keys are made up.
     key = "4be1d1f0c3a95d0c6b7e8f9a0b1c2d3e4f5a6b7c"
