@@ -211,3 +211,16 @@ def test_preferences_share_one_prompt(spark):
     assert sorted((r.conv_id, r.part, r.text, r.learn) for r in rows.collect()) == [
         (1, "chosen", "<|assistant|>\nhello\n", True), (1, "prompt", "<|user|>\nhi\n", False),
         (1, "rejected", "<|assistant|>\nno\n", True), (2, "prompt", "<||>\n\n", False)]
+
+
+def test_different_messages_of_one_turn_are_kept(spark):
+    # The conversations are made up.
+    rows = [(1, 0, "user", "hi"), (1, 0, "system", "be kind"), (1, 0, "user", "hi"), (1, 1, "assistant", "hello"),
+            (1, None, "user", "one"), (1, None, "user", "two")]
+    chosen = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    rejected = chosen.withColumn("text", F.when(F.col("role") == "assistant", "no").otherwise(F.col("text")))
+    found = preferences.format_preferences(chosen, rejected).orderBy("turn", "place", "part").collect()
+    assert [(r.part, r.turn, r.place, r.text) for r in found] == [
+        ("prompt", -1, 0, "<|user|>\none\n"), ("prompt", -1, 1, "<|user|>\ntwo\n"),
+        ("prompt", 0, 0, "<|system|>\nbe kind\n"), ("prompt", 0, 1, "<|user|>\nhi\n"),
+        ("chosen", 1, 0, "<|assistant|>\nhello\n"), ("rejected", 1, 0, "<|assistant|>\nno\n")]
