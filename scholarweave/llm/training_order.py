@@ -6,8 +6,9 @@ the numbers, so the order is random, needs no stored table and is the same for t
 Shard k holds the slots from k * n on, every record takes the same number of bytes, and a reader
 that stopped at a slot goes on at a known place of a known file.
 
-The table must be stored (read from files), since its row order gives the numbers.  Null and
-empty texts have no sequences.  The last record of a text is padded with zero bytes.
+The sequences are stored once with their row numbers, and counts, shards and the returned table
+all read that copy, so they agree however later scans are split.  Null and empty texts have no
+sequences.  The last record of a text is padded with zero bytes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scholarweave.llm.hashing import mix
 from scholarweave.llm.text import whole
+from scholarweave.operators.iterate import materialize
 
 SEQUENCE = 512
 SHARD_SLOTS = 1 << 15
@@ -46,15 +48,15 @@ def place_sequences(docs: DataFrame, key: int, sequence: int = SEQUENCE,
     """One row per sequence with its slot, shard, place and bytes; and how many there are."""
     data = whole(F.col("text")).cast("binary")
     count = F.ceil(F.octet_length(data) / sequence).cast("int")
-    held = {r[0]: r[1] for r in docs.groupBy(F.spark_partition_id()).agg(F.sum(count)).collect()}
+    cuts = F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1),
+                                         lambda i: F.substring(data, i * sequence + 1, F.lit(sequence))))
+    rows = materialize(docs.select("doc_id", F.posexplode(cuts).alias("part", "tokens"))
+                       .withColumn("row", F.monotonically_increasing_id()))
+    held = dict(rows.groupBy(F.shiftright("row", ROW_BITS).cast("int")).count().collect())
     starts, total = [], 0
     for part in range(max(held, default=-1) + 1):
         starts.append(total)
-        total += held.get(part) or 0
-    cuts = F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1),
-                                         lambda i: F.substring(data, i * sequence + 1, F.lit(sequence))))
-    rows = docs.select("doc_id", F.posexplode(cuts).alias("part", "tokens")).withColumn(
-        "row", F.monotonically_increasing_id())
+        total += held.get(part, 0)
     begins = np.array(starts or [0])
 
     @F.pandas_udf("long")

@@ -181,6 +181,25 @@ def test_records_are_read_back_from_their_slots(spark, odd, tmp_path):
             assert read[r.slot][:r.n_tokens] == texts[r.doc_id][r.part * 64:(r.part + 1) * 64]
 
 
+def test_slots_hold_when_scans_are_split_anew(spark, tmp_path):
+    table(spark, [f"{i:04}" * 40 for i in range(400)]).repartition(8).write.parquet(str(tmp_path / "docs"))
+    docs, out = spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "out")
+    placed = training_order.write_training_order(docs, out, 3, 64, 100)
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        slots = {r.slot: r for r in placed.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    read = {r.slot: bytes(r.tokens) for r in training_order.read_slots(spark, out, 0, 1200, 64, 100).collect()}
+    assert sorted(slots) == sorted(read) == list(range(1200))
+    for slot, r in slots.items():
+        assert read[slot][:r.n_tokens] == (f"{r.doc_id:04}" * 40).encode()[r.part * 64:(r.part + 1) * 64]
+
+
 def test_mixture_meets_targets(spark, odd):
     docs = table(spark, [" ".join(prose(i, 20 + i % 30)) for i in range(600)])
     plan = mixing.plan_mixture(docs).toPandas()
