@@ -49,8 +49,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_order_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all texts as shuffled fixed-size records; one row per record says where it is."""
-    return training_order.write_training_order(documents(spark, folder), scratch_path(spark, "training-order"), ORDER_KEY)
+    """Write the token ids of all texts as shuffled fixed-size records; one row per record says where it is."""
+    encode, _ = bpe.tokenizer(spark, vocabulary_path())
+    path = scratch_path(spark, "training-order")
+    return training_order.write_training_order(documents(spark, folder), encode, path, ORDER_KEY)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

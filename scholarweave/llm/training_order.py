@@ -1,6 +1,6 @@
 """Training order on disk: a keyed permutation gives every sequence its slot in fixed-size shards.
 
-Texts are cut into sequences of byte token ids (one byte each).  Sequences are numbered in
+Texts are encoded and cut into sequences of token ids (4 little-endian bytes each).  Sequences are numbered in
 storage order; a four-round Feistel network, walked until it lands inside the range, permutes
 the numbers, so the order is random, needs no stored table and is the same for the same key.
 Shard k holds the slots from k * n on, every record takes the same number of bytes, and a reader
@@ -8,21 +8,23 @@ that stopped at a slot goes on at a known place of a known file.
 
 The sequences are stored once with their row numbers, and counts, shards and the returned table
 all read that copy, so they agree however later scans are split.  Null and empty texts have no
-sequences.  The last record of a text is padded with zero bytes.
+sequences.  The last record of a text is padded with 0xFF bytes, which are no token's id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarweave.llm.hashing import mix
-from scholarweave.llm.text import whole
 from scholarweave.operators.iterate import materialize
 
-SEQUENCE = 512
+SEQUENCE = 512    # tokens
+ID_BYTES = 4
 SHARD_SLOTS = 1 << 15
 ROW_BITS = 33    # monotonically_increasing_id keeps the row number in these bits
 
@@ -43,14 +45,15 @@ def permute(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def place_sequences(docs: DataFrame, key: int, sequence: int = SEQUENCE,
+def place_sequences(docs: DataFrame, encode: Callable[[Column], Column], key: int, sequence: int = SEQUENCE,
                     shard_slots: int = SHARD_SLOTS) -> tuple[DataFrame, int]:
-    """One row per sequence with its slot, shard, place and bytes; and how many there are."""
-    data = whole(F.col("text")).cast("binary")
-    count = F.ceil(F.octet_length(data) / sequence).cast("int")
+    """One row per sequence with its slot, shard, place and token ids; and how many there are."""
+    size = sequence * ID_BYTES
+    count = F.ceil(F.octet_length("ids") / size).cast("int")
     cuts = F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1),
-                                         lambda i: F.substring(data, i * sequence + 1, F.lit(sequence))))
-    rows = materialize(docs.select("doc_id", F.posexplode(cuts).alias("part", "tokens"))
+                                         lambda i: F.substring("ids", i * size + 1, F.lit(size))))
+    coded = docs.select("doc_id", encode(F.col("text")).alias("ids"))
+    rows = materialize(coded.select("doc_id", F.posexplode(cuts).alias("part", "tokens"))
                        .withColumn("row", F.monotonically_increasing_id()))
     held = dict(rows.groupBy(F.shiftright("row", ROW_BITS).cast("int")).count().collect())
     starts, total = [], 0
@@ -67,19 +70,19 @@ def place_sequences(docs: DataFrame, key: int, sequence: int = SEQUENCE,
     rows = rows.withColumn("slot", slot("row")).drop("row")
     return rows.withColumns({
         "shard": F.floor(F.col("slot") / shard_slots).cast("int"),
-        "offset": F.col("slot") % shard_slots * (sequence + 1),
-        "n_tokens": F.octet_length("tokens")}), total
+        "offset": F.col("slot") % shard_slots * (size + 1),
+        "n_tokens": (F.octet_length("tokens") / ID_BYTES).cast("int")}), total
 
 
-def write_training_order(docs: DataFrame, path: str, key: int, sequence: int = SEQUENCE,
-                         shard_slots: int = SHARD_SLOTS) -> DataFrame:
+def write_training_order(docs: DataFrame, encode: Callable[[Column], Column], path: str, key: int,
+                         sequence: int = SEQUENCE, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """Write the shards and return where each sequence is: shard, offset in bytes, and slot.
 
-    A record is ``sequence`` bytes and a line feed.  Spark's own writer commits whole files, so
+    ``encode`` turns a text column into binary token ids.  A record is ``sequence`` ids and a line feed.  Spark's own writer commits whole files, so
     a lost executor leaves no partial shard.
     """
-    placed, total = place_sequences(docs, key, sequence, shard_slots)
-    record = F.rpad("tokens", sequence, F.lit(b"\0")).cast("string")
+    placed, total = place_sequences(docs, encode, key, sequence, shard_slots)
+    record = F.rpad("tokens", sequence * ID_BYTES, F.lit(b"\xff")).cast("string")
     (placed.select("shard", "slot", record.alias("value"))
      .repartitionById(max(1, -(-total // shard_slots)), F.col("shard"))
      .sortWithinPartitions("slot").select("value").write.text(path))
@@ -89,13 +92,14 @@ def write_training_order(docs: DataFrame, path: str, key: int, sequence: int = S
 def read_slots(spark: SparkSession, path: str, first: int, last: int, sequence: int = SEQUENCE,
                shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """``(slot, tokens)`` for the slots from ``first`` up to but not including ``last``."""
+    size = sequence * ID_BYTES
     shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
     files = spark.read.format("binaryFile").load(path).where(
         shard.between(first // shard_slots, (last - 1) // shard_slots))
     start = shard * shard_slots
     low = F.greatest(F.lit(first), start)
-    high = F.least(F.lit(last), start + F.floor(F.col("length") / (sequence + 1)))
+    high = F.least(F.lit(last), start + F.floor(F.col("length") / (size + 1)))
     slots = F.when(high > low, F.sequence(low, high - 1))
-    at: Column = ((F.col("slot") - F.col("start")) * (sequence + 1) + 1).cast("int")
+    at: Column = ((F.col("slot") - F.col("start")) * (size + 1) + 1).cast("int")
     return (files.select("content", start.alias("start"), F.explode(slots).alias("slot"))
-            .select("slot", F.substring("content", at, F.lit(sequence)).alias("tokens")))
+            .select("slot", F.substring("content", at, F.lit(size)).alias("tokens")))

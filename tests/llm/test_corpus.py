@@ -1,5 +1,6 @@
 """The text-corpus operators against plain Python on small rows made up for the tests."""
 
+import json
 import math
 import os
 import random
@@ -167,24 +168,34 @@ def test_shards_split_only_when_too_large(spark, odd):
     assert sharding.assign_shards(odd).count() == odd.count()
 
 
-def test_records_are_read_back_from_their_slots(spark, odd, tmp_path):
+@pytest.fixture(scope="module")
+def small_vocabulary(spark, tmp_path_factory):
+    """Encoder and decoder of a made-up vocabulary: every byte, and one merge."""
+    names = [*bpe.byte_letters(), "ab"]
+    path = tmp_path_factory.mktemp("vocabulary") / "small.json"
+    path.write_text(json.dumps({"model": {"vocab": {t: i for i, t in enumerate(names)}, "merges": ["a b"]}}))
+    return bpe.tokenizer(spark, str(path))
+
+
+def test_records_are_read_back_from_their_slots(spark, odd, tmp_path, small_vocabulary):
     for n in (1, 2, 3, 100, 1025):
         assert sorted(training_order.permute(np.arange(n), n, 5)) == list(range(n))
     odd.write.parquet(str(tmp_path / "docs"))
     docs, out = spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "out")
-    placed = training_order.write_training_order(docs, out, 3, 64, 100).collect()
-    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    placed = training_order.write_training_order(docs, small_vocabulary[0], out, 3, 64, 100).collect()
+    ids = {r.doc_id: bytes(r.ids) for r in docs.select("doc_id", small_vocabulary[0](F.col("text")).alias("ids")).collect()}
     read = {r.slot: bytes(r.tokens) for r in training_order.read_slots(spark, out, 150, 320, 64, 100).collect()}
     assert sorted(read) == list(range(150, 320)) and sorted(r.slot for r in placed) == list(range(len(placed)))
     for r in placed:
         if r.slot in read:
-            assert read[r.slot][:r.n_tokens] == texts[r.doc_id][r.part * 64:(r.part + 1) * 64]
+            record = ids[r.doc_id][r.part * 256:(r.part + 1) * 256]
+            assert read[r.slot] == record.ljust(256, b"\xff") and r.n_tokens == len(record) / 4
 
 
-def test_slots_hold_when_scans_are_split_anew(spark, tmp_path):
+def test_slots_hold_when_scans_are_split_anew(spark, tmp_path, small_vocabulary):
     table(spark, [f"{i:04}" * 40 for i in range(400)]).repartition(8).write.parquet(str(tmp_path / "docs"))
     docs, out = spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "out")
-    placed = training_order.write_training_order(docs, out, 3, 64, 100)
+    placed = training_order.write_training_order(docs, small_vocabulary[0], out, 3, 64, 100)
     settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
     before = {k: spark.conf.get(k) for k in settings}
     try:
@@ -194,10 +205,12 @@ def test_slots_hold_when_scans_are_split_anew(spark, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    read = {r.slot: bytes(r.tokens) for r in training_order.read_slots(spark, out, 0, 1200, 64, 100).collect()}
+    read = {r.slot: r.text for r in training_order.read_slots(spark, out, 0, 1200, 64, 100)
+            .join(placed.select("slot", "n_tokens"), "slot")
+            .select("slot", small_vocabulary[1](F.expr("substring(tokens, 1, 4 * n_tokens)")).alias("text")).collect()}
     assert sorted(slots) == sorted(read) == list(range(1200))
     for slot, r in slots.items():
-        assert read[slot][:r.n_tokens] == (f"{r.doc_id:04}" * 40).encode()[r.part * 64:(r.part + 1) * 64]
+        assert read[slot] == (f"{r.doc_id:04}" * 40)[r.part * 64:(r.part + 1) * 64]
 
 
 def test_mixture_meets_targets(spark, odd):
