@@ -92,6 +92,12 @@ def test_modularity_of_known_partitions(spark):
     assert qw == pytest.approx(0.364563, abs=1e-6)
 
 
+def test_louvain_reports_a_limit_it_reaches(spark):
+    g = toy(spark)
+    with pytest.raises(RuntimeError, match="max_rounds"):
+        louvain(g, max_rounds=1)
+
+
 def test_louvain_reaches_toy_optima(spark):
     g = drop_isolated(toy(spark))
     parts = by_id(louvain(g), "community")
