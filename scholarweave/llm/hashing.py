@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-def powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def first_powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; those for blocks of usual size are kept."""
+    return first_powers(base, BLOCK)[:n] if n <= BLOCK else first_powers.__wrapped__(base, n)
+
+
 def text_blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, row borders) of consecutive texts, about ``size`` bytes together; null is empty."""
     texts = pa.array(texts) if not isinstance(texts, pa.Array) else texts
@@ -54,16 +61,24 @@ def word_hashes(data: np.ndarray, borders: np.ndarray,
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     kinds = KINDS[data] if split_punctuation else KINDS[data] > 0
+    starts, ends = byte_runs(kinds, borders)
+    return np.searchsorted(borders, starts, "right") - 1, run_hashes(data, starts, ends)
+
+
+def byte_runs(kinds: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of every run of bytes of one kind above 0, none across a border of rows."""
+    edge = np.ones(len(kinds) + 1, bool)
+    edge[1:-1] = kinds[1:] != kinds[:-1]
+    edge[borders] = True
     solid = kinds > 0
-    first, last = np.ones(len(data), bool), np.ones(len(data), bool)
-    first[1:] = last[:-1] = kinds[1:] != kinds[:-1]
-    inner = borders[(borders > 0) & (borders < len(data))]
-    first[inner] = last[inner - 1] = True
-    starts, ends = np.flatnonzero(solid & first), np.flatnonzero(solid & last) + 1
+    return np.flatnonzero(solid & edge[:-1]), np.flatnonzero(solid & edge[1:]) + 1
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each run."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts]
-    return np.searchsorted(borders, starts, "right") - 1, mix(hashes)
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
 
 
 def shingles(rows: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarweave.llm import (bpe, fingerprints, mixing, near_duplicates, personal_data, quality_classifier,
+from scholarweave.llm import (benchmark_overlap, bpe, fingerprints, mixing, near_duplicates, personal_data, quality_classifier,
                               quality_rules, sharding, training_order)
 from scholarweave.llm.text import whole
 from scholarweave.session import scratch_path, table_path
@@ -105,3 +105,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     rows = plan.select("doc_id", "size", "source_size", "target", (F.size("moments") * F.col("size")).alias("taken"),
                        F.get("moments", F.lit(0)).alias("moment"))
     return mixing.by_moment(rows)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each text repeats benchmark items, and a digest of which ones."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    found = benchmark_overlap.find_overlaps(documents(spark, folder).select("doc_id", "text"), items)
+    n_hit = benchmark_overlap.hit_words(F.col("found"))
+    return found.select("row.doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
