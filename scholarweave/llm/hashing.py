@@ -35,7 +35,7 @@ def first_powers(base: int, n: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``; those for blocks of usual size are kept."""
-    return first_powers(base, BLOCK)[:n] if n <= BLOCK else first_powers.__wrapped__(base, n)
+    return first_powers(base, BLOCK + 1)[:n] if n <= BLOCK + 1 else first_powers.__wrapped__(base, n)
 
 
 def text_blocks(texts: pa.Array, size: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,7 +78,7 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of the bytes of each run."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LETTERS[data] * powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
 
 
 def shingles(rows: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarweave.llm import (benchmark_overlap, bpe, fingerprints, mixing, near_duplicates, personal_data, quality_classifier,
-                              quality_rules, sharding, training_order)
+from scholarweave.llm import (benchmark_overlap, bpe, fingerprints, mixing, near_duplicates, personal_data, phrases,
+                              quality_classifier, quality_rules, sharding, training_order)
 from scholarweave.llm.text import whole
 from scholarweave.session import scratch_path, table_path
 
@@ -114,3 +114,8 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = benchmark_overlap.hit_words(F.col("found"))
     return found.select("row.doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.mine_phrases(documents(spark, folder))
