@@ -18,10 +18,12 @@ Null texts are empty, a null language is ``und``; every row counts, repeated one
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,19 +50,17 @@ class Words:
     def __init__(self, langs: pa.Array, texts: pa.Array) -> None:
         names = np.concatenate([run_hashes(data, at[:-1], at[1:]) for data, at in text_blocks(langs)] or [np.zeros(0, np.uint64)])
         parts, row = [], 0
-        for data, borders in text_blocks(texts):
+        # With a line end after every text, each word is followed by a byte that is none of a word's.
+        for data, borders in text_blocks(pc.binary_join_element_wise(texts, "", "\n")):
             data = LOWER[data]
-            starts, ends = byte_runs(IN_WORD[data], borders)
-            rows = np.searchsorted(borders, starts, "right") - 1
-            breaks = np.cumsum(BREAKS[data])[starts]
-            opens = np.ones(len(starts), bool)
-            opens[1:] = (breaks[1:] != breaks[:-1]) | (rows[1:] != rows[:-1])
-            # The words' bytes with one space after each.
-            ahead = np.cumsum(ends - starts + 1)
-            at = np.arange(ahead[-1] if len(ahead) else 0) + np.repeat(ends + 1 - ahead, ends - starts + 1)
-            clean = np.append(data, np.uint8(32))[at]
-            clean[ahead - 1] = 32
-            parts.append((mix(run_hashes(data, starts, ends) ^ names[rows + row]), rows + row, opens, ends - starts, clean))
+            in_word = IN_WORD[data]
+            starts, ends = byte_runs(in_word, borders)
+            rows = np.searchsorted(borders, starts, "right") - 1 + row
+            opens = np.zeros(len(starts) + 1, bool)
+            opens[np.searchsorted(starts, np.flatnonzero(BREAKS[data]))] = True
+            opens[0] = True
+            in_word[ends], data[ends] = True, 32
+            parts.append((mix(run_hashes(data, starts, ends) ^ names[rows]), rows, opens[:-1], ends - starts, data[in_word]))
             row += len(borders) - 1
         self.langs = langs
         self.hashes, self.rows, self.opens, self.sizes, self.clean = (np.concatenate(x) for x in zip(*parts))
@@ -83,71 +83,94 @@ class Words:
         return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.clean[at]))
 
 
+def places_by(keys: np.ndarray) -> np.ndarray:
+    """Places in the order of their keys, equal keys in place order."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits < 64:
+        # Sorting plain numbers that end in their place is several times faster than argsort.
+        return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+    return np.argsort(keys, kind="stable")
+
+
 class Side:
     """One direction of the index: places sorted by the words on one side, and the word on the other."""
 
     def __init__(self, symbols: np.ndarray, depth: int, step: int) -> None:
-        ahead = np.append(symbols, np.zeros(depth, np.int64))
-        bits = int(symbols.max(initial=1)).bit_length()
-        keys = []
-        for at in range(depth):
-            word = np.roll(ahead, -step * at)[:len(symbols)]
-            if at % (63 // bits):
-                keys[-1] = (keys[-1] << bits) | word
-            else:
-                keys.append(word)
-        self.places = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+        keys = symbols
+        for known in range(1, depth):
+            inner = symbols
+            if known > 1:
+                order = places_by(keys)
+                inner = np.empty(len(keys), np.int64)
+                inner[order] = np.cumsum(np.append(0, np.diff(keys[order]) > 0))
+            keys = symbols * (int(inner.max()) + 1) + np.roll(inner, -step)
+        self.places = places_by(keys)
         self.beyond = np.roll(symbols, step)[self.places]
 
     @cached_property
     def moved(self) -> np.ndarray:
         """Where each place's neighbour on the other side stands in this order."""
         moved = np.empty(len(self.beyond), np.int64)
-        moved[np.argsort(self.beyond, kind="stable")] = np.arange(len(moved))
+        moved[places_by(self.beyond)] = np.arange(len(moved))
         return moved
 
 
+@dataclass
 class Phrases:
-    """Intervals of phrases of one length: in the order of what follows and of what precedes."""
+    """Phrases of one length: where one stands, how often, and their intervals in both orders."""
 
-    def __init__(self, length: int, starts: np.ndarray, counts: np.ndarray, follows: np.ndarray, precedes: np.ndarray) -> None:
-        self.length, self.starts, self.counts, self.intervals = length, starts, counts, [follows, precedes]
+    length: int
+    starts: np.ndarray
+    counts: np.ndarray
+    intervals: list[np.ndarray]
 
     def where(self, keep: np.ndarray) -> Phrases:
-        return Phrases(self.length, self.starts[keep], self.counts[keep], *(i[keep] for i in self.intervals))
+        return Phrases(self.length, self.starts[keep], self.counts[keep], [i[keep] for i in self.intervals])
 
 
 class Index:
-    """Both directions of a shard, with a border (0) between pieces."""
+    """Both directions of a shard given as word numbers, with a border (0) at both ends and between pieces.
+
+    ``depth`` is the length of the longest phrases whose intervals are right, and so one less
+    than that of the longest phrases that can be counted.
+    """
 
     def __init__(self, symbols: np.ndarray, depth: int) -> None:
-        self.symbols = symbols
-        self.sides = [Side(symbols, depth, 1), Side(symbols, depth, -1)]
+        self.symbols, self.depth = symbols, depth
+        self.top = int(symbols.max()) + 1
+
+    @cached_property
+    def following(self) -> Side:
+        return Side(self.symbols, self.depth, 1)
+
+    @cached_property
+    def preceding(self) -> Side:
+        return Side(self.symbols, self.depth, -1)
 
     def words(self) -> Phrases:
         counts = np.bincount(self.symbols)
         first = np.cumsum(counts) - counts
         known = np.flatnonzero(counts[1:]) + 1
-        return Phrases(1, self.sides[0].places[first[known]], counts[known], first[known], first[known])
+        return Phrases(1, self.preceding.places[first[known]], counts[known], [first[known], first[known]])
 
     def extended(self, phrases: Phrases, right: bool) -> Phrases:
         """All phrases with one more word on the right or left."""
-        side, own, other = self.sides[right], phrases.intervals[right], phrases.intervals[not right]
-        counts = phrases.counts
+        side, counts = self.preceding if right else self.following, phrases.counts
+        own, other = phrases.intervals[right], phrases.intervals[not right]
         offsets = np.cumsum(counts) - counts
         parent = np.repeat(np.arange(len(counts)), counts)
         at = np.arange(len(parent)) + np.repeat(own - offsets, counts)
-        key = parent * (int(self.symbols.max(initial=0)) + 1) + side.beyond[at]
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
-        sizes, leader = np.diff(np.append(first, len(key))), order[first]
+        keys = parent * self.top + side.beyond[at]
+        order = places_by(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        sizes, leader = np.diff(first, append=len(keys)), order[first]
         inner = side.beyond[at[leader]] > 0
         first, sizes, leader = first[inner], sizes[inner], leader[inner]
-        new_own = side.moved[at[leader]]
-        new_other = other[parent[leader]] + first - offsets[parent[leader]]
-        start = side.places[at[leader]] - (phrases.length - 1 if right else 1)
-        return Phrases(phrases.length + 1, start, sizes, *((new_other, new_own) if right else (new_own, new_other)))
+        starts = side.places[at[leader]] - (phrases.length - 1 if right else 1)
+        intervals = [other[parent[leader]] + first - offsets[parent[leader]]] * 2
+        if phrases.length < self.depth:
+            intervals[right] = side.moved[at[leader]]
+        return Phrases(phrases.length + 1, starts, sizes, intervals)
 
 
 def count_shard(words: Words, length: int, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -157,22 +180,25 @@ def count_shard(words: Words, length: int, marks: np.ndarray | None) -> Iterator
         slots = words.phrase_hashes(starts, size)
         return (marks[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
-    _, ids = np.unique(words.hashes, return_inverse=True)
+    # Sorted by the leading half of the hash only: a word may get several numbers, never two words one.
+    order = places_by((words.hashes >> np.uint64(24)).astype(np.int64))
+    ordered = words.hashes[order]
+    ids = np.empty(len(words), np.int64)
+    ids[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
     if marks is not None:
-        ids = np.where(marked(np.arange(len(words)), 1), ids, -1)
+        ids[~marked(np.arange(len(words)), 1)] = 0
     places = np.arange(len(words)) + np.cumsum(words.opens)
-    symbols = np.zeros(len(words) + int(words.opens.sum()) + 1, np.int64)
-    symbols[places] = ids + 1
+    symbols = np.zeros(places[-1] + 2, np.int64)
+    symbols[places] = ids
     word_at = np.zeros(len(symbols), np.int64)
     word_at[places] = np.arange(len(words))
-    index = Index(symbols, length)
+    index = Index(symbols, max(1, length - 1))
     found = index.words()
     while found.length < length:
         found = index.extended(found, right=found.length % 2 == 1)
         first, size = word_at[found.starts], found.length - 1
-        found = found.where(marked(first, size) & marked(first + 1, size)) if size > 1 else found
-        if found.length < length:
-            found = found.where(marked(word_at[found.starts], found.length))
+        if size > 1:
+            found = found.where(marked(first, size) & marked(first + 1, size))
     for at in range(0, len(found.starts), ROWS):
         first = word_at[found.starts[at:at + ROWS]]
         yield pa.record_batch([words.langs.take(pa.array(words.rows[first])), words.phrases(first, length),

@@ -57,12 +57,12 @@ def test_no_texts(spark):
 def test_intervals_hold_all_places_of_a_phrase():
     symbols = np.random.default_rng(2).integers(0, 5, 3000)
     symbols[[0, -1]] = 0
-    index = phrases.Index(symbols, 4)
+    index = phrases.Index(symbols, 5)
     found = index.words()
     for right in (True, True, False):
         found = index.extended(found, right)
     seen = Counter(tuple(symbols[i:i + 4]) for i in range(len(symbols) - 3))
     assert {tuple(symbols[s:s + 4]): n for s, n in zip(found.starts, found.counts)} == {p: n for p, n in seen.items() if 0 not in p}
     for start, count, at in zip(found.starts, found.counts, found.intervals[0]):
-        places = index.sides[0].places[at:at + count]
+        places = index.following.places[at:at + count]
         assert {tuple(symbols[p:p + 4]) for p in places} == {tuple(symbols[start:start + 4])}
