@@ -32,7 +32,7 @@ from scholarweave.llm.text import whole
 from scholarweave.operators.iterate import materialize
 
 LONGEST, LEAST, TOP = 3, 10, 2000
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 ROWS = 200_000
 MARK_BITS = 26
 LOWER = np.arange(256, dtype=np.uint8)
