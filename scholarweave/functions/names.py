@@ -110,28 +110,7 @@ def name_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="Int32")
 
 
-BEST_TYPE = T.StructType([T.StructField("ratio", T.IntegerType()),
-                          T.StructField("pos", T.LongType())])
-
-
-@F.pandas_udf(BEST_TYPE)
-def best_ratio(name: pd.Series, positions: pd.Series, names: pd.Series) -> pd.DataFrame:
-    """Highest ratio of ``name`` against a list of names, with the smallest position among ties."""
-    ratios, poss = [], []
-    for x, pos_list, name_list in zip(name, positions, names):
-        best, best_pos = None, None
-        if x is not None:
-            for p, y in zip(pos_list, name_list):
-                r = ratio_of(x, y)
-                if best is None or r > best or (r == best and p < best_pos):
-                    best, best_pos = r, p
-        ratios.append(best)
-        poss.append(best_pos)
-    return pd.DataFrame({"ratio": pd.Series(ratios, dtype="Int32"),
-                         "pos": pd.Series(poss, dtype="Int64")})
-
-
-def ratio_length_band(length: Column, threshold: int) -> tuple[Column, Column]:
+def lengths_in_reach(length: Column, threshold: int) -> tuple[Column, Column]:
     """Lengths a partner name can have for the ratio to reach ``threshold``.
 
     The ratio is at most 200 * min(la, lb) / (la + lb), so la must lie in
