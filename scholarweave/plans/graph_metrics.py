@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators.centrality import degrees, pagerank
 from ..operators.communities import louvain
 from ..operators.graph import Graph, drop_isolated, merge_undirected, neighbors, symmetrize
-from ..operators.paths import betweenness, two_hop_counts
+from ..operators.paths import betweenness, neighborhoods, two_hop_counts
 from ..operators.paths import sampled_betweenness as estimate_betweenness
 from ..operators.ranking import top_k
 from ..operators.components import connected_components
@@ -203,6 +203,11 @@ def k_betweenness_members(spark: SparkSession, folder: str) -> DataFrame:
     return betweenness(members_only(_graph(spark, folder)), k=30)
 
 
+def member_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is within 30 hops of each member in the members-only graph, and through whom."""
+    return neighborhoods(members_only(_graph(spark, folder)), k=30)
+
+
 def louvain_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Louvain communities of the unweighted graph, isolated vertices removed."""
     return louvain(drop_isolated(_graph(spark, folder)))

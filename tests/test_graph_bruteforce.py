@@ -10,9 +10,10 @@ from itertools import combinations
 import pytest
 
 from scholarweave.operators.centrality import degrees, pagerank
-from scholarweave.operators.communities import label_propagation
+from scholarweave.operators import communities
+from scholarweave.operators.communities import label_propagation, louvain
 from scholarweave.operators.graph import symmetrize
-from scholarweave.operators.paths import betweenness, two_hop_counts
+from scholarweave.operators.paths import betweenness, neighborhoods, sampled_betweenness, two_hop_counts
 from scholarweave.operators.triangles import clustering_table
 
 from graph_fixtures import graph
@@ -137,3 +138,54 @@ def test_label_propagation_and_pagerank(case):
         pr = pagerank(g if directed else symmetrize(g), tol=1e-4)
         got = {row.id: row.rank for row in pr.collect()}
         assert [got[v] for v in range(N)] == pytest.approx(want, rel=1e-3)
+
+
+def test_neighborhoods(case):
+    g, edges = case
+    nb = neighbours(edges)
+    found = {(r.root, r.id): r for r in neighborhoods(g, 3).collect()}
+    for s in range(N):
+        dist, paths, level = {s: 0}, Counter({s: 1}), [s]
+        for depth in (1, 2, 3):
+            ahead = Counter()
+            for v in level:
+                for w in nb[v] - set(dist):
+                    ahead[w] += paths[v]
+            dist |= dict.fromkeys(ahead, depth)
+            paths |= ahead
+            level = list(ahead)
+        assert {v: (r.dist, r.paths) for (root, v), r in found.items() if root == s} == {v: (d, paths[v]) for v, d in dist.items()}
+    through = Counter()
+    for (_, v), r in found.items():
+        through[v] += r.dependency
+    assert [through[v] for v in range(N)] == pytest.approx([brandes(nb, k=3)[v] for v in range(N)])
+
+
+def test_sampled_betweenness_keeps_its_promise(spark):
+    rng, n, eps = random.Random(6), 300, 0.25
+    edges = [(rng.randrange(n), rng.randrange(n), 1.0) for _ in range(900)]
+    g = graph(spark, range(n), edges)
+    exact = {r.id: r.score for r in betweenness(g).collect()}
+    found = {r.id: r.estimate for r in sampled_betweenness(g, eps).collect()}
+    assert found != pytest.approx(exact)    # fewer roots than vertices were searched
+    assert max(abs(found[v] - exact[v]) for v in exact) <= eps * (n - 1) * (n - 2)
+
+
+@pytest.mark.parametrize("block", [1_000_000, 30])
+def test_no_single_move_improves_louvain(case, monkeypatch, block):
+    monkeypatch.setattr(communities, "BLOCK_LINKS", block)
+    g, edges = case
+    links = {tuple(sorted(e[:2])) for e in edges if e[0] != e[1]}
+    home = {r.id: r.community for r in louvain(g).collect()}
+
+    def quality(home):
+        degree = Counter(v for link in links for v in link)
+        total = Counter()
+        for v, d in degree.items():
+            total[home[v]] += d
+        return sum(home[a] == home[b] for a, b in links) / len(links) - sum(t * t for t in total.values()) / (2 * len(links)) ** 2
+
+    best = quality(home)
+    assert best > 0.3
+    merged = [quality({v: a if c == b else c for v, c in home.items()}) for a in set(home.values()) for b in set(home.values())]
+    assert max(merged) <= best + 1e-9

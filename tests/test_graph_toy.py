@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarweave.operators.centrality import degrees, pagerank
+from scholarweave.operators import communities
 from scholarweave.operators.communities import label_propagation, louvain, modularity
 from scholarweave.operators.graph import drop_isolated, symmetrize
 from scholarweave.operators.paths import betweenness, two_hop_counts
@@ -92,7 +93,8 @@ def test_modularity_of_known_partitions(spark):
     assert qw == pytest.approx(0.364563, abs=1e-6)
 
 
-def test_louvain_reports_a_limit_it_reaches(spark):
+def test_louvain_reports_a_limit_it_reaches(spark, monkeypatch):
+    monkeypatch.setattr(communities, "BLOCK_LINKS", 4)
     g = toy(spark)
     with pytest.raises(RuntimeError, match="max_rounds"):
         louvain(g, max_rounds=1)
