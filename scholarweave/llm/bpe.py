@@ -13,19 +13,26 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from scholarweave.llm.hashing import BLOCK, run_hashes, text_blocks
+
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED = 120_000
+PAIRS = 200_000
+TABLE_BYTES = 64 << 20
+EMPTY = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+# Bytes that surely open a visible character; white space beyond ASCII opens with one of the four left out.
+VISIBLE = np.ones(256, bool)
+VISIBLE[[9, 10, 11, 12, 13, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 NEVER = 1 << 60
 
 
@@ -42,17 +49,22 @@ class Vocabulary:
     def __init__(self, text: str) -> None:
         spec, letters = json.loads(text), byte_letters()
         raw = {t: bytes(letters[c] for c in t) for t in spec["model"]["vocab"]}
-        self.codes = {raw[t]: i.to_bytes(4, "little") for t, i in spec["model"]["vocab"].items()}
+        self.codes = {raw[t]: i for t, i in spec["model"]["vocab"].items()}
+        self.longest = max(map(len, self.codes))
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw[a], raw[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.added = {t["content"]: t["id"].to_bytes(4, "little") for t in spec.get("added_tokens", [])}
+        self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
-        self.token_bytes = {int.from_bytes(i, "little"): t for t, i in self.codes.items()}
-        self.token_bytes |= {int.from_bytes(i, "little"): t.encode() for t, i in self.added.items()}
+        self.cut_at_spaces = not any(" " in t for t in self.added)
+        shown = {i: t for t, i in self.codes.items()} | {i: t.encode() for t, i in self.added.items()}
+        parts = [shown.get(i, b"") for i in range(max(shown) + 1)]
+        self.token_sizes = np.array([len(p) for p in parts], np.int64)
+        self.token_firsts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.token_data = np.frombuffer(b"".join(parts), np.uint8)
         self.edges: dict[bytes, tuple[list, list] | None] = {}
         self.stable: dict[tuple[bytes, bytes], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        # Pieces encoded so far: sorted hashes, and where their ids stand in one long array.
+        self.keys, self.firsts, self.sizes, self.ids = EMPTY
 
     def last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The final pair that plain BPE joins to make the token; None if it never makes it."""
@@ -96,10 +108,10 @@ class Vocabulary:
                     return False
         return True
 
-    def encode_words(self, words: set[str]) -> None:
+    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Encode distinct words in trie order, each shared prefix once."""
-        found = self.words
-        last, codes, before = [b""], [b""], b""    # by depth: last token and encoding of the prefix
+        found, before = {}, b""
+        last, begins = [b""], [0]    # by depth: the last token of the prefix and where it begins
         tokens, stable = self.codes, self.stable
         for data, word in sorted([(w.encode(), w) for w in words]):
             shared = 0
@@ -107,9 +119,9 @@ class Vocabulary:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:], codes[shared + 1:]
+            del last[shared + 1:], begins[shared + 1:]
             for end in range(shared + 1, len(data) + 1):
-                for start in range(end - 1, -1, -1):
+                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                     if (token := data[start:end]) in tokens:
                         key = (last[start], token)
                         if key not in stable:
@@ -117,44 +129,107 @@ class Vocabulary:
                         if stable[key]:
                             break
                 last.append(token)
-                codes.append(codes[start] + tokens[token])
-            found[word] = codes[-1]
+                begins.append(start)
+            ids, at = [], len(data)
+            while at:
+                ids.append(tokens[last[at]])
+                at = begins[at]
+            found[word] = ids[::-1]
             before = data
+        return found
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Token ids of texts, each split into added tokens and words first."""
+        split = []
+        for piece in pieces:
+            parts = [piece] if self.split_added is None else self.split_added.split(piece)
+            split.append([w for p in parts for w in ([p] if p in self.added else WORDS.findall(p))])
+        found = self.encode_words({w for words in split for w in words} - self.added.keys())
+        found |= {w: [i] for w, i in self.added.items()}
+        if len(self.stable) > PAIRS:
+            self.stable.clear()
+        return [[i for w in words for i in found[w]] for words in split]
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Add encoded pieces to the table."""
+        new = self.encode_pieces(pieces)
+        sizes = np.array([len(i) for i in new], np.int64)
+        firsts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, *(np.array(i, np.uint32) for i in new)])
+        at = np.searchsorted(self.keys, hashes)
+        self.keys, self.firsts, self.sizes = (np.insert(old, at, x) for old, x in (
+            (self.keys, hashes), (self.firsts, firsts), (self.sizes, sizes)))
 
-    def encode_pieces(self, pieces: dict[str, str]) -> dict[str, bytes]:
-        """Encode texts given by name, splitting each into words first."""
-        split = {name: WORDS.findall(piece) for name, piece in pieces.items()}
-        self.encode_words({w for found in split.values() for w in found if w not in self.words})
-        look = self.words.__getitem__
-        return {name: b"".join(map(look, found)) for name, found in split.items()}
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash in the table, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, self.keys[at] == hashes
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text as little-endian 32-bit integers.
 
-        A space before a visible character always starts a new word, so what stands between
-        two such spaces is encoded once and looked up from then on.  Texts with runs of white
-        space around a space have no such borders there and are split as a whole.
+        A space before a visible character always starts a new word, so texts are cut there and
+        every distinct piece is encoded once and then copied from the table.
         """
-        for cache in (self.spaced, self.words, self.stable):
-            if len(cache) > CACHED:
-                cache.clear()
-        parts = [[t] if self.split_added is None else self.split_added.split(t) for t in texts]
-        whole, cut = {}, {}
-        for part in {p for ps in parts for p in ps if p not in self.added}:
-            first, *rest = part.split(" ")
-            if all(rest) and not any(p[0].isspace() for p in rest):
-                cut[part] = rest
-                whole[part] = first
-            else:
-                whole[part] = part
-        new = {p for rest in cut.values() for p in rest if p not in self.spaced}
-        self.spaced.update(self.encode_pieces({p: " " + p for p in new}))
-        heads, look = self.encode_pieces(whole) | self.added, self.spaced.__getitem__
-        return [b"".join([heads[p] + b"".join(map(look, cut.get(p, ()))) for p in ps]) for ps in parts]
+        out, counts = [], []
+        for data, borders in text_blocks(texts):
+            if self.ids.nbytes + 24 * len(self.keys) > TABLE_BYTES:
+                self.keys, self.firsts, self.sizes, self.ids = EMPTY
+            opens = np.zeros(len(data) + 1, bool)
+            if self.cut_at_spaces:
+                opens[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
+            opens[borders[1:] - 1] = False
+            opens[borders] = True
+            starts = np.flatnonzero(opens[:-1])
+            ends = np.append(starts[1:], len(data))[:len(starts)]
+            hashes = run_hashes(data, starts, ends)
+            at, known = self.look_up(hashes)
+            if not known.all():
+                unknown = np.flatnonzero(~known)
+                new, first = np.unique(hashes[unknown], return_index=True)
+                self.learn(new, [data[starts[i]:ends[i]].tobytes().decode() for i in unknown[first]])
+                at, _ = self.look_up(hashes)
+            out.append(gathered(self.ids, self.firsts[at], self.sizes[at]))
+            rows = np.searchsorted(borders, starts, "right") - 1
+            counts.append(np.bincount(rows, self.sizes[at], len(borders) - 1).astype(np.int64))
+        return binary_array(out, [4 * c for c in counts])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts that token ids stand for; bytes that are no UTF-8 become replacement marks."""
+        ids = ids.fill_null(b"").cast(pa.large_binary())
+        _, where, data = ids.buffers()
+        borders = np.frombuffer(where, np.int64)[ids.offset:ids.offset + len(ids) + 1]
+        codes = np.frombuffer(data, np.uint32, (borders[-1] - borders[0]) // 4, borders[0]) if data else np.zeros(0, np.uint32)
+        borders, out, counts = (borders - borders[0]) // 4, [], []
+        at = 0
+        while at < len(ids):
+            to = max(at + 1, int(np.searchsorted(borders, borders[at] + BLOCK // 4, "right")) - 1)
+            own = codes[borders[at]:borders[to]]
+            sizes = self.token_sizes[own]
+            out.append(gathered(self.token_data, self.token_firsts[own], sizes))
+            ahead = np.append(0, np.cumsum(sizes))[borders[at:to + 1] - borders[at]]
+            counts.append(np.diff(ahead))
+            at = to
+        found = binary_array(out, counts)
+        try:
+            return found.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in found.to_pylist()], pa.large_string())
+
 
-    def decode(self, ids: bytes) -> str:
-        look = self.token_bytes.__getitem__
-        return b"".join(map(look, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+def gathered(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``sizes`` values from ``firsts`` on, one after the other."""
+    ahead = np.cumsum(sizes)
+    return values[np.arange(ahead[-1] if len(ahead) else 0) + np.repeat(firsts - ahead + sizes, sizes)]
+
+
+def binary_array(parts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
+    """Consecutive values of the given sizes in bytes."""
+    offsets = np.append(0, np.cumsum(np.concatenate(sizes or [np.zeros(0, np.int64)]))).astype(np.int64)
+    data = np.concatenate(parts or [np.zeros(0, np.uint8)])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=2)
@@ -164,19 +239,6 @@ def vocabulary(name: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
-def in_blocks(texts: pd.Series, size: int = 1 << 20) -> Iterator[list]:
-    """Consecutive values of about ``size`` characters together, to bound memory."""
-    block, held = [], 0
-    for text in texts:
-        block.append(text)
-        held += len(text)
-        if held >= size:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
 def tokenizer(spark: SparkSession, path: str) -> tuple:
     """Column functions (encode, decode) for a byte-level BPE vocabulary file.
 
@@ -186,19 +248,11 @@ def tokenizer(spark: SparkSession, path: str) -> tuple:
     spark.sparkContext.addFile(path)
     name = os.path.basename(path)
 
-    @F.pandas_udf("binary")
-    def encode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            for block in in_blocks(texts):
-                yield pd.Series(vocabulary(name).encode(block), dtype=object)
-
-    @F.pandas_udf("string")
-    def decode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            for at in range(0, len(ids), 500):
-                yield ids.iloc[at:at + 500].map(vocabulary(name).decode)
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        return vocabulary(name).encode(texts).cast(pa.binary())
 
-    def encode(text: Column) -> Column:
-        return encode_batches(F.coalesce(text, F.lit("")))
+    def decode_batch(ids: pa.Array) -> pa.Array:
+        return vocabulary(name).decode(ids).cast(pa.string())
 
-    return encode, decode_batches
+    encode = F.arrow_udf(encode_batch, "binary")
+    return lambda text: encode(F.coalesce(text, F.lit(""))), F.arrow_udf(decode_batch, "string")

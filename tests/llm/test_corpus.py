@@ -43,7 +43,8 @@ def test_encoding_equals_the_library(spark):
     draw = random.Random(5)
     letters = "aabcdeé ñ 0123  \n\t'sS’漢字🙂'll<|endoftext|>_-.!$ "
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 60))) for _ in range(2000)]
-    texts += ["", "<|endoftext|>", "a <|endoftext|> b", "a" * 2000, " " * 99, None]
+    texts += ["", "<|endoftext|>", "a <|endoftext|> b", "a" * 2000, " " * 99, None, " x", "x ", " ", "a \u00a0b \u2003c \u3000d"]
+    texts += ["ab" * 200_000, " " * 300_000 + "x", "é" * 100_000]
     encode, decode = bpe.tokenizer(spark, path)
     rows = table(spark, texts).select("doc_id", encode(F.col("text")).alias("ids")).withColumn("back", decode("ids"))
     library = tokenizers.Tokenizer.from_file(path)
