@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,17 @@ WORDS = regex.compile(
 PAIRS = 200_000
 TABLE_BYTES = 64 << 20
 EMPTY = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+# 0 beyond ASCII, 1 letters, 2 digits, 3 other visible characters, 4 space, 5 other white space.
+KINDS = np.full(256, 3, np.uint8)
+KINDS[128:] = 0
+KINDS[[*range(65, 91), *range(97, 123)]] = 1
+KINDS[48:58] = 2
+KINDS[32], KINDS[9:14] = 4, 5
+# A word ends where a letter, digit or mark is followed by another kind, white space included.
+ENDS = np.array([[0 < a < 4 and 0 < b != a for b in range(6)] for a in range(6)])
 # Bytes that surely open a visible character; white space beyond ASCII opens with one of the four left out.
-VISIBLE = np.ones(256, bool)
-VISIBLE[[9, 10, 11, 12, 13, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+VISIBLE = KINDS < 4
+VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 NEVER = 1 << 60
 
 
@@ -55,7 +64,6 @@ class Vocabulary:
         self.ranks = {(raw[a], raw[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
-        self.cut_at_spaces = not any(" " in t for t in self.added)
         shown = {i: t for t, i in self.codes.items()} | {i: t.encode() for t, i in self.added.items()}
         parts = [shown.get(i, b"") for i in range(max(shown) + 1)]
         self.token_sizes = np.array([len(p) for p in parts], np.int64)
@@ -108,7 +116,7 @@ class Vocabulary:
                     return False
         return True
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """Encode distinct words in trie order, each shared prefix once."""
         found, before = {}, b""
         last, begins = [b""], [0]    # by depth: the last token of the prefix and where it begins
@@ -134,66 +142,78 @@ class Vocabulary:
             while at:
                 ids.append(tokens[last[at]])
                 at = begins[at]
-            found[word] = ids[::-1]
+            found[word] = tuple(ids[::-1])
             before = data
         return found
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of texts, each split into added tokens and words first."""
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of the texts, each split into added tokens and words first, and how many each has."""
         split = []
         for piece in pieces:
             parts = [piece] if self.split_added is None else self.split_added.split(piece)
-            split.append([w for p in parts for w in ([p] if p in self.added else WORDS.findall(p))])
-        found = self.encode_words({w for words in split for w in words} - self.added.keys())
-        found |= {w: [i] for w, i in self.added.items()}
+            split.append(tuple(w for p in parts for w in ((p,) if p in self.added else WORDS.findall(p))))
+        found = self.encode_words(set(chain.from_iterable(split)) - self.added.keys())
+        found |= {w: (i,) for w, i in self.added.items()}
         if len(self.stable) > PAIRS:
             self.stable.clear()
-        return [[i for w in words for i in found[w]] for words in split]
+        ids = np.fromiter(chain.from_iterable(found[w] for words in split for w in words), np.uint32)
+        return ids, np.fromiter((sum(len(found[w]) for w in words) for words in split), np.int64, len(split))
 
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Add encoded pieces to the table."""
-        new = self.encode_pieces(pieces)
-        sizes = np.array([len(i) for i in new], np.int64)
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Add encoded pieces to the table; where their ids begin and how many each has."""
+        ids, sizes = self.encode_pieces(pieces)
         firsts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *(np.array(i, np.uint32) for i in new)])
+        self.ids = np.concatenate([self.ids, ids])
         at = np.searchsorted(self.keys, hashes)
         self.keys, self.firsts, self.sizes = (np.insert(old, at, x) for old, x in (
             (self.keys, hashes), (self.firsts, firsts), (self.sizes, sizes)))
+        return firsts, sizes
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each hash in the table, and whether it is there."""
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin, how many there are, and whether the piece is known."""
         if not len(self.keys):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return at, self.keys[at] == hashes
+        return self.firsts[at], self.sizes[at], self.keys[at] == hashes
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word surely begins at each byte, whatever else the text holds."""
+        opens = np.zeros(len(data) + 1, bool)
+        raw = data.tobytes()
+        if len(data) > 2 and not any(t.encode() in raw for t in self.added):
+            kinds = KINDS[data]
+            # An apostrophe may begin a word like 's, so what follows it stays with it.
+            opens[1:-1] = ENDS[kinds[:-1], kinds[1:]] & (data[:-1] != 39)
+            # A space goes with the visible character after it; a single line end or tab stands alone.
+            opens[1:-2] |= (kinds[1:-1] == 4) & VISIBLE[data[2:]]
+            opens[2:-1] |= (kinds[1:-1] == 5) & ENDS[kinds[:-2], 5] & (kinds[2:] > 0) & (kinds[2:] < 4)
+        return opens
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text as little-endian 32-bit integers.
 
-        A space before a visible character always starts a new word, so texts are cut there and
-        every distinct piece is encoded once and then copied from the table.
+        Texts are cut where a word surely begins; every distinct piece is encoded once and then
+        copied from the table.
         """
         out, counts = [], []
         for data, borders in text_blocks(texts):
             if self.ids.nbytes + 24 * len(self.keys) > TABLE_BYTES:
                 self.keys, self.firsts, self.sizes, self.ids = EMPTY
-            opens = np.zeros(len(data) + 1, bool)
-            if self.cut_at_spaces:
-                opens[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
+            opens = self.word_starts(data)
             opens[borders[1:] - 1] = False
             opens[borders] = True
             starts = np.flatnonzero(opens[:-1])
             ends = np.append(starts[1:], len(data))[:len(starts)]
             hashes = run_hashes(data, starts, ends)
-            at, known = self.look_up(hashes)
+            firsts, sizes, known = self.look_up(hashes)
             if not known.all():
                 unknown = np.flatnonzero(~known)
-                new, first = np.unique(hashes[unknown], return_index=True)
-                self.learn(new, [data[starts[i]:ends[i]].tobytes().decode() for i in unknown[first]])
-                at, _ = self.look_up(hashes)
-            out.append(gathered(self.ids, self.firsts[at], self.sizes[at]))
+                new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+                learnt = self.learn(new, [data[starts[i]:ends[i]].tobytes().decode() for i in unknown[first]])
+                firsts[unknown], sizes[unknown] = learnt[0][which], learnt[1][which]
+            out.append(gathered(self.ids, firsts, sizes))
             rows = np.searchsorted(borders, starts, "right") - 1
-            counts.append(np.bincount(rows, self.sizes[at], len(borders) - 1).astype(np.int64))
+            counts.append(np.bincount(rows, sizes, len(borders) - 1).astype(np.int64))
         return binary_array(out, [4 * c for c in counts])
 
     def decode(self, ids: pa.Array) -> pa.Array:
