@@ -33,7 +33,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, PLACES = 24, 5
 HUBS = 4
-BLOCK_TEXTS = 256
+BLOCK_TEXTS, BLOCK_MARKS = 256, 1_000_000
 COLUMNS = 4096
 
 
@@ -157,16 +157,44 @@ def shared_marks(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return total
 
 
+def two_sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tuple(block.filter(x).combine_chunks() for x in (block["outside"], pc.invert(block["outside"])))
+
+
+def open_pairs(left: pa.Table, right: pa.Table, similarity: float) -> np.ndarray:
+    """Which pairs of the two sides are to be compared in this bucket.
+
+    Left out are texts of one class, those whose sizes alone rule out the similarity, and pairs
+    that share an earlier band, since they meet in that band's bucket.
+    """
+    keys = [np.stack(side["keys"].to_numpy()) for side in (left, right)]
+    sizes = [side["size"].to_numpy() for side in (left, right)]
+    pairs = left["class"].to_numpy()[:, None] != right["class"].to_numpy()
+    pairs &= np.minimum(sizes[0][:, None], sizes[1]) >= similarity * np.maximum(sizes[0][:, None], sizes[1])
+    for band in range(int(np.flatnonzero(keys[0][0] == left["key"][0].as_py())[0])):
+        pairs &= keys[0][:, band][:, None] != keys[1][:, band]
+    return pairs
+
+
+def open_texts(block: pa.Table, similarity: float) -> pa.Table:
+    """The rows of a block whose texts are to be compared with any on the other side."""
+    left, right = two_sides(block)
+    if not (len(left) and len(right)):
+        return block.slice(0, 0).drop_columns(["keys", "size"])
+    pairs = open_pairs(left, right, similarity)
+    kept = [side.filter(pa.array(pairs.any(axis))) for side, axis in ((left, 1), (right, 0))]
+    return pa.concat_tables(kept).drop_columns(["keys", "size"])
+
+
 def block_links(block: pa.Table, similarity: float) -> pa.Table:
     """Links between the two sides of a block, as few as keep the same texts connected."""
-    left, right = (block.filter(x).combine_chunks() for x in (block["outside"], pc.invert(block["outside"])))
+    left, right = two_sides(block)
     docs, found = [x["doc"].to_numpy() for x in (left, right)], np.zeros((0, 2), np.int64)
     if len(left) and len(right):
-        marks = [x["marks"].combine_chunks() for x in (left, right)]
-        sizes = [x.value_lengths().to_numpy() for x in marks]
-        shared = shared_marks(*marks)
+        shared = shared_marks(*(x["marks"].combine_chunks() for x in (left, right)))
+        sizes = [x["size"].to_numpy() for x in (left, right)]
         alike = shared / np.maximum(sizes[0][:, None] + sizes[1] - shared, 1) >= similarity
-        alike &= left["class"].to_numpy()[:, None] != right["class"].to_numpy()
+        alike &= open_pairs(left, right, similarity)
         none, name, before = len(left), np.arange(len(left)), None
         while before is None or (name != before).any():
             before, other = name, np.where(alike, name[:, None], none).min(0)
@@ -177,32 +205,43 @@ def block_links(block: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"doc": found[:, 0], "hub": found[:, 1]})
 
 
-def remaining_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def remaining_links(members: DataFrame, texts: DataFrame, bands: DataFrame, similarity: float) -> DataFrame:
     """Links ``(doc, hub)`` between texts of different classes in each bucket of ``(key, doc, class)``.
 
-    Texts outside the largest class of a bucket meet all its texts.  Both sides are dealt into
-    blocks, so a large bucket is spread over many tasks.
+    Texts outside the largest class of a bucket meet all its texts, but each pair only in the first
+    bucket that it shares.  Both sides are dealt into blocks, so a large bucket is spread over many
+    tasks.  ``bands`` has the keys of every ``doc``; the texts' marks, which are large, are only sent
+    to the blocks that compare them.
     """
-    classes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
-    buckets = (classes.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "class")).alias("most"))
-               .where(F.col("all") > F.col("most.n"))
-               .select("key", F.col("most.class").alias("largest"), F.ceil(F.col("all") / BLOCK_TEXTS).alias("blocks"),
-                       F.ceil((F.col("all") - F.col("most.n")) / BLOCK_TEXTS).alias("outside_blocks")))
-    rows = materialize(members.join(buckets, "key"))
+    mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    rows = materialize(members.join(mixed.select("key"), "key"))
     marks = F.arrow_udf(run_marks, "array<bigint>")
     marked = materialize(texts.toDF("doc", "text").join(rows.select("doc").distinct(), "doc", "left_semi")
-                         .groupBy("doc").agg(F.first("text").alias("text")).select("doc", marks("text").alias("marks")))
+                         .groupBy("doc").agg(F.first("text").alias("text")).select("doc", marks("text").alias("marks"))
+                         .withColumn("size", F.size("marks")).join(bands, "doc"))
+    light = marked.select("doc", "keys", "size")
+    classes = rows.join(light.select("doc", "size"), "doc").groupBy("key", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+
+    def count(n: str, size: str):
+        return F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(size) / BLOCK_MARKS))
+
+    buckets = (classes.groupBy("key").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "class", "size")).alias("most"))
+               .select("key", F.col("most.class").alias("largest"), count("n", "size").alias("blocks"),
+                       count("n - most.n", "size - most.size").alias("outside_blocks")))
+    placed = rows.join(buckets, "key")
 
     def dealt(own: str, others: str, outside: bool) -> DataFrame:
         own_block = F.pmod(F.xxhash64("doc"), own).alias("own")
-        found = rows.select("key", "doc", "class", "largest", own_block,
-                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias("other"))
+        found = placed.select("key", "doc", "class", "largest", own_block,
+                              F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias("other"))
         place = ("own", "other") if outside else ("other", "own")
         return found.select("key", F.col(place[0]).alias("i"), F.col(place[1]).alias("j"), "doc", "class", "largest",
                             F.lit(outside).alias("outside"))
 
-    blocks = dealt("outside_blocks", "blocks", True).where("class <> largest").union(dealt("blocks", "outside_blocks", False))
-    return (blocks.drop("largest").join(marked, "doc").groupBy("key", "i", "j")
+    blocks = dealt("outside_blocks", "blocks", True).where("class <> largest").union(dealt("blocks", "outside_blocks", False)).drop("largest")
+    needed = (blocks.join(light, "doc").groupBy("key", "i", "j")
+              .applyInArrow(lambda block: open_texts(block, similarity), "doc long, key long, i long, j long, class long, outside boolean"))
+    return (materialize(needed).join(marked, "doc").groupBy("key", "i", "j")
             .applyInArrow(lambda block: block_links(block, similarity), "doc long, hub long").distinct())
 
 
@@ -231,7 +270,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         found = materialize(compared(pairs, texts, similarity))
         open_rows = materialize(open_rows.join(leaders.select("key", F.col("hub").alias("doc")), ["key", "doc"], "left_anti"))
         if settled := found.isEmpty():
-            found = materialize(remaining_links(open_rows.join(labels, "doc"), texts, similarity))
+            found = materialize(remaining_links(open_rows.select("key", "doc").join(labels, "doc"), texts, distinct.select("doc", "keys"), similarity))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = materialize(connected_components(links)).toDF("doc", "class")
