@@ -7,10 +7,10 @@ the probability of their weighted Jaccard similarity.  Weights are cut at 1, 2,
 process is only started for the part of that hierarchy that a run's count reaches.
 
 Texts that share a band of places are compared as multisets, and links at or above the
-threshold are closed to classes.  First only a few central texts of a bucket (those whose bands
-are the most common) meet the others, which settles groups of close copies in a few rounds.
-Then every text still outside its bucket's largest class meets all texts of other classes there,
-block against block, so no two texts of one bucket stay apart without having been compared.
+threshold are closed to classes.  First the most central text of a bucket (the one whose bands are
+the most common) meets the others, which settles groups of close copies.  Then every text outside
+its bucket's largest class meets all texts of other classes there, block against block, so no two
+texts of one bucket stay apart without having been compared.
 
 Equal texts share a class, blank and null ones too (null reads as empty).  Rows that repeat a
 doc_id count as one document.  Rows without an id get no class.
@@ -32,7 +32,6 @@ from scholarweave.operators.iterate import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, PLACES = 24, 5
-HUBS = 4
 BLOCK_TEXTS, BLOCK_MARKS = 256, 1_000_000
 COLUMNS = 4096
 
@@ -257,28 +256,21 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     weight = met.groupBy("doc").agg(F.sum("n").alias("weight"))
     open_rows = materialize(met.select("key", "doc").join(weight, "doc"))
     texts = docs.select("doc_id", text)
-    links, hubs = None, 1
-    labels = open_rows.select("doc", F.col("doc").alias("class")).distinct()
     central = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
-    while True:
-        members = open_rows.join(labels, "doc")
-        apart = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        leaders = (members.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= hubs)
-                   .join(apart.where("low <> high"), "key")
-                   .select("key", F.col("doc").alias("hub"), F.col("class").alias("hub_class")))
-        pairs = members.join(leaders, "key").where("class <> hub_class").select("doc", "hub").distinct()
-        found = materialize(compared(pairs, texts, similarity))
-        open_rows = materialize(open_rows.join(leaders.select("key", F.col("hub").alias("doc")), ["key", "doc"], "left_anti"))
-        if settled := found.isEmpty():
-            found = materialize(remaining_links(open_rows.select("key", "doc").join(labels, "doc"), texts, distinct.select("doc", "keys"), similarity))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = materialize(connected_components(links)).toDF("doc", "class")
-            labels = materialize(labels.select("doc").join(classes, "doc", "left")
-                                 .select("doc", F.coalesce("class", "doc").alias("class")))
-        if settled:
-            break
-        hubs = HUBS
+    leaders = open_rows.withColumn("rank", F.row_number().over(central)).where("rank = 1").select("key", F.col("doc").alias("hub"))
+    pairs = open_rows.join(leaders, "key").where("doc <> hub").select("doc", "hub").distinct()
+    links = materialize(compared(pairs, texts, similarity))
+    docs_met = open_rows.select("doc").distinct()
+
+    def classes_by(links: DataFrame) -> DataFrame:
+        named = connected_components(links).toDF("doc", "class")
+        return materialize(docs_met.join(named, "doc", "left").select("doc", F.coalesce("class", "doc").alias("class")))
+
+    labels = classes_by(links)
+    rest = open_rows.join(leaders.withColumnRenamed("hub", "doc"), ["key", "doc"], "left_anti").select("key", "doc")
+    more = materialize(remaining_links(rest.join(labels, "doc"), texts, distinct.select("doc", "keys"), similarity))
+    if not more.isEmpty():
+        labels = classes_by(links.union(more))
     named = distinct.select("same", "doc").join(labels, "doc", "left")
     return (sketches.select("doc_id", "same").join(named, "same")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc")).alias("class_id")))
