@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.llm.hashing import BASE, counted, mix, shingles, text_blocks, word_hashes
+from scholarweave.llm.marks import only_marked
 from scholarweave.llm.text import whole
 from scholarweave.operators.components import connected_components
 from scholarweave.operators.iterate import materialize
@@ -255,7 +256,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     met = banded.join(shared, "key")
     weight = met.groupBy("doc").agg(F.sum("n").alias("weight"))
     open_rows = materialize(met.select("key", "doc").join(weight, "doc"))
-    texts = docs.select("doc_id", text)
+    # Most texts share no band with another and need not travel.
+    texts = only_marked(docs.select("doc_id", text), "doc_id", open_rows.select("doc").distinct())
     central = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
     leaders = open_rows.withColumn("rank", F.row_number().over(central)).where("rank = 1").select("key", F.col("doc").alias("hub"))
     pairs = open_rows.join(leaders, "key").where("doc <> hub").select("doc", "hub").distinct()

@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarweave.llm.hashing import BASE, byte_runs, mix, run_hashes, text_blocks
+from scholarweave.llm.marks import MARK_BITS, bit_table, is_marked
 from scholarweave.llm.text import whole
 from scholarweave.operators.iterate import materialize
 
 LONGEST, LEAST, TOP = 3, 10, 2000
-SHARD_WORDS = 1_000_000
-ROWS = 200_000
-MARK_BITS = 26
+SHARD_WORDS = 500_000
+ROWS = 50_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BREAKS = np.zeros(256, bool)
@@ -177,8 +177,7 @@ def count_shard(words: Words, length: int, marks: np.ndarray | None) -> Iterator
     """Counts of the shard's phrases of ``length`` words whose parts are all marked."""
 
     def marked(starts: np.ndarray, size: int) -> np.ndarray:
-        slots = words.phrase_hashes(starts, size)
-        return (marks[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+        return is_marked(marks, words.phrase_hashes(starts, size))
 
     # Sorted by the leading half of the hash only: a word may get several numbers, never two words one.
     order = places_by((words.hashes >> np.uint64(24)).astype(np.int64))
@@ -217,6 +216,8 @@ def count_phrases(docs: DataFrame, length: int, marks: np.ndarray | None) -> Dat
                 if size >= 6 * SHARD_WORDS:
                     yield from shard(held)
                     held, size = [], 0
+                    # What a shard took is given back, or idle workers would hold it.
+                    pa.default_memory_pool().release_unused()
         if size:
             yield from shard(held)
 
@@ -242,11 +243,7 @@ def mark_table(frequent: list[DataFrame]) -> np.ndarray:
         return pa.array(found.astype(np.int64))
 
     rows = reduce(DataFrame.union, frequent).select(F.arrow_udf(slots, "long")("lang", "phrase").alias("slot"))
-    bits = (rows.groupBy(F.shiftright("slot", 6).alias("cell"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())
-    table = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    table[bits["cell"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+    return bit_table(rows)
 
 
 def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, absorbed: int = 50, top: int = TOP) -> DataFrame:
