@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARK_BITS = 26
+MARK_BITS = 24
 
 
 def bit_table(slots: DataFrame) -> np.ndarray:
