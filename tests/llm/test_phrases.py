@@ -50,6 +50,13 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, longest, shard_words):
     assert sorted(map(tuple, found)) == plain_phrases(rows, longest, 4, 60)
 
 
+def test_words_that_equal_a_language_code_stay_apart(spark):
+    rows = [("de", "es ist es war es de " * 9), ("es", "de la de es casa de " * 7), (None, "und es und de " * 5)]
+    docs = spark.createDataFrame([(i, lang, text, 1, 1) for i, (lang, text) in enumerate(rows)], SCHEMA).coalesce(1)
+    found = phrases.mine_phrases(docs, least=4, top=60).collect()
+    assert sorted(map(tuple, found)) == plain_phrases(rows, 3, 4, 60)
+
+
 def test_no_texts(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
 
