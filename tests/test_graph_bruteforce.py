@@ -12,7 +12,7 @@ import pytest
 from scholarweave.operators.centrality import degrees, pagerank
 from scholarweave.operators import communities
 from scholarweave.operators.communities import label_propagation, louvain
-from scholarweave.operators.graph import symmetrize
+from scholarweave.operators.graph import Graph, symmetrize
 from scholarweave.operators.paths import betweenness, neighborhoods, sampled_betweenness, two_hop_counts
 from scholarweave.operators.triangles import clustering_table
 
@@ -161,6 +161,25 @@ def test_neighborhoods(case):
     assert [through[v] for v in range(N)] == pytest.approx([brandes(nb, k=3)[v] for v in range(N)])
 
 
+def test_two_hop_through_hubs(spark):
+    rng, n = random.Random(4), 400
+    edges = [(rng.choice([0, 1, 2, 3, rng.randrange(n)]), rng.randrange(n), 1.0) for _ in range(600)]
+    nb = {v: set() for v in range(n)}
+    for a, b, _ in edges:
+        if a != b:
+            nb[a].add(b)
+            nb[b].add(a)
+    found = {r.id: (r.hop1, r.hop2) for r in two_hop_counts(graph(spark, range(n), edges)).collect()}
+    assert found == {v: (len(nb[v]), len(nb[v].union(*(nb[x] for x in nb[v])) - {v})) for v in nb}
+
+
+def test_two_hop_does_not_pair_the_neighbours_of_a_hub(spark):
+    leaves = 300_000    # as pairs, these would be 90 billion rows
+    edges = spark.range(1, leaves + 1).selectExpr("0L AS src", "id AS dst")
+    found = two_hop_counts(Graph(spark.range(leaves + 1), edges))
+    assert found.groupBy("hop1", "hop2").count().orderBy("hop1").collect() == [(1, leaves, leaves), (leaves, leaves, 1)]
+
+
 def test_sampled_betweenness_keeps_its_promise(spark):
     rng, n, eps = random.Random(6), 300, 0.25
     edges = [(rng.randrange(n), rng.randrange(n), 1.0) for _ in range(900)]
