@@ -101,6 +101,14 @@ def test_pairs_over_all_papers(toy):
     assert got[("Ada Quill", "Ben McRae")] == (1, 10, 6.0)
 
 
+def test_pairs_travel_once(toy):
+    roster, aliases, papers = toy
+    inputs = collaboration.CollaborationInputs(papers, roster, aliases)
+    for pairs in (collaboration.pairs_all_papers(papers, aliases), collaboration.external_edges(inputs)):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(name_a") == 1
+
+
 def test_keyword_graph(spark):
     records = spark.createDataFrame(
         [("a", "graphs; spark;"), ("b", "spark;graphs; ranking"), ("c", None), ("a", "graphs; spark;")],
