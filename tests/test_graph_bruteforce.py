@@ -10,9 +10,10 @@ from itertools import combinations
 import pytest
 
 from scholarweave.operators.centrality import degrees, pagerank
-from scholarweave.operators import communities
+from scholarweave.operators import communities, paths
 from scholarweave.operators.communities import label_propagation, louvain
-from scholarweave.operators.graph import Graph, symmetrize
+from scholarweave.operators.graph import Graph, adjacency, simple_edges, symmetrize
+from scholarweave.operators.iterate import RoundKeeper
 from scholarweave.operators.paths import betweenness, neighborhoods, sampled_betweenness, two_hop_counts
 from scholarweave.operators.triangles import clustering_table
 
@@ -161,6 +162,15 @@ def test_neighborhoods(case):
     assert [through[v] for v in range(N)] == pytest.approx([brandes(nb, k=3)[v] for v in range(N)])
 
 
+def test_one_row_serves_many_roots(spark):
+    n = 3 * paths.LANES + 1
+    g = graph(spark, range(n), [(a, b, 1.0) for a, b in combinations(range(n), 2)])
+    keeper = RoundKeeper(spark, checkpoint_every=1, hold_all=True)
+    levels = paths._bfs_levels(adjacency(simple_edges(g)), paths._packed_roots(g.vertices), None, keeper)
+    # The last root is alone in its pack and does not reach itself again.
+    assert [level.count() for level in levels] == [n, 4 * n - 1]
+
+
 def test_two_hop_through_hubs(spark):
     rng, n = random.Random(4), 400
     edges = [(rng.choice([0, 1, 2, 3, rng.randrange(n)]), rng.randrange(n), 1.0) for _ in range(600)]
