@@ -109,6 +109,17 @@ def test_pairs_travel_once(toy):
         assert plan.count("Exchange hashpartitioning(name_a") == 1
 
 
+def test_graph_pairs_need_no_join(toy):
+    """Names have their ids before they are paired; only names, which are far fewer, are joined."""
+    roster, aliases, papers = toy
+    _, edges = collaboration.build_graph(papers, roster, aliases)
+    plan = edges._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spread = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    above = next(i for i in range(spread, 0, -1) if "Relation" in plan[i])
+    assert not any("Join" in line for line in plan[above:spread])
+    assert "Generate" in "".join(plan[spread:spread + 4])
+
+
 def test_keyword_graph(spark):
     records = spark.createDataFrame(
         [("a", "graphs; spark;"), ("b", "spark;graphs; ranking"), ("c", None), ("a", "graphs; spark;")],
