@@ -10,7 +10,7 @@ from ..functions.text import strip
 from ..operators.iterate import materialize
 from ..operators.name_search import matching_forms, name_form, names_in_texts
 from ..sources.tables import read_table
-from .authorship import alias_table, authorships, distinct_lines
+from .authorship import alias_table, distinct_lines, listed_authors
 from .collaboration import roster_members
 
 
@@ -20,15 +20,19 @@ def suggest_aliases(papers: DataFrame, whitelist: DataFrame, aliases: DataFrame,
     Names that an alias row already replaces, and those equal to the member's name but for case,
     are left out.  ``lines`` counts the paper lines that have the name.
     """
-    used = authorships(papers).select(title_name("author").alias("alias"), "row_pos")
-    listed = whitelist.select(title_name("researcher").alias("alias"), F.lit(None).cast("long").alias("row_pos"))
-    names = (used.union(listed).groupBy("alias").agg(F.count_distinct("row_pos").alias("lines"))
+    # Copies of a line name the same authors, so they need not be removed first.
+    occurrences = listed_authors(papers.select("row_pos", "author_list"))
+    spellings = materialize(occurrences.select("author").distinct().withColumn("alias", title_name("author")))
+    names = (spellings.select("alias").union(whitelist.select(title_name("researcher"))).distinct()
              .join(alias_table(aliases).select("alias"), "alias", "left_anti"))
     names = materialize(names.withColumn("a", name_form(F.col("alias"))))
     members = roster_members(roster).select("roster_pos", F.col("member").alias("author"), name_form(F.col("member")).alias("b"))
-    found = names.join(matching_forms(names, members), "a").join(members, "b")
-    return (found.where(F.lower("alias") != F.lower("author"))
-            .select("alias", "roster_pos", "author", "ratio", "lines"))
+    found = materialize(names.join(matching_forms(names, members), "a").join(members, "b")
+                        .where(F.lower("alias") != F.lower("author")).select("alias", "roster_pos", "author", "ratio"))
+    # Lines are counted for the suggested names only, which are few.
+    suggested = spellings.join(found.select("alias").distinct(), "alias")
+    lines = occurrences.join(suggested, "author").groupBy("alias").agg(F.count_distinct("row_pos").alias("lines"))
+    return found.join(lines, "alias", "left").fillna(0, ["lines"]).select("alias", "roster_pos", "author", "ratio", "lines")
 
 
 def papers_not_listed(papers: DataFrame, roster: DataFrame) -> DataFrame:
